@@ -1,0 +1,60 @@
+"""Array expressions on dense vectors, plus NumPy kernels used inside Arrow batches."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def _col(c: Column | str) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
+def dot(a: Column | str, b: Column | str) -> Column:
+    """Dot product of two equally long arrays."""
+    return F.aggregate(F.zip_with(_col(a), _col(b), lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
+
+
+def norm(a: Column | str) -> Column:
+    """Euclidean length of an array."""
+    return F.sqrt(F.aggregate(_col(a), F.lit(0.0), lambda s, x: s + x * x))
+
+
+def unit_vector(a: Column | str) -> Column:
+    """Scale an array to unit length; null for a zero or null vector."""
+    n = norm(a)
+    return F.when(n > 0, F.transform(_col(a), lambda x: x / n))
+
+
+def cosine_distance(a: Column | str, b: Column | str) -> Column:
+    """One minus the cosine of two arrays; null when either has zero length."""
+    return F.lit(1.0) - dot(unit_vector(a), unit_vector(b))
+
+
+def remove_components(v: Column | str, components: Sequence[Sequence[float]]) -> Column:
+    """Subtract from ``v`` its projection on each (unit) component, given as literals."""
+    out = _col(v)
+    for comp in components:
+        u = F.array(*[F.lit(float(x)) for x in comp])
+        d = dot(out, u)
+        out = F.zip_with(out, u, lambda x, y: x - d * y)
+    return out
+
+
+def remove_components_np(m: np.ndarray, components: np.ndarray) -> np.ndarray:
+    """NumPy form of :func:`remove_components` for an n x d matrix."""
+    if components.size == 0:
+        return m
+    return m - (m @ components.T) @ components
+
+
+def unit_rows_np(m: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows scaled to unit length, and a mask of rows with non-zero length."""
+    n = np.linalg.norm(m, axis=1)
+    ok = n > 0
+    out = np.zeros_like(m)
+    out[ok] = m[ok] / n[ok, None]
+    return out, ok
