@@ -7,20 +7,29 @@ so that a lost executor can be replaced and re-read what was written.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder of this session (``spark.checkpoint.dir``)."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder of this session (``spark.checkpoint.dir``).
+
+    On a cluster the setting must name a folder that every executor can reach. Only a session
+    running in local mode, where driver and executors share one machine, gets a fresh folder of
+    its own when the setting is missing.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: name a folder that every executor can reach"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: name a folder that every executor can reach"
+            )
+        root = tempfile.mkdtemp(prefix="tessera-", dir="/tmp")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -18,6 +18,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
@@ -181,9 +182,17 @@ class SIFModel:
         return mean.unionByName(empty)
 
     def transform(self, phrases: DataFrame, text: str, key: str, out: str = "embedding") -> DataFrame:
-        """(key, out): phrase vectors with the fitted components removed."""
+        """(key, out): phrase vectors with the fitted components removed; null stays null."""
         pv = self.phrase_vectors(phrases, text, key)
-        return pv.select(key, remove_components_column(F.col("vector"), self.components).alias(out))
+        return project_out(pv, key, "vector", self.components, out, unit=False)
+
+    def unit_transform(self, phrases: DataFrame, text: str, key: str, out: str = "unit") -> DataFrame:
+        """(key, out): embeddings scaled to unit length, for cosine matching.
+
+        A phrase whose embedding is null or all zeros has no direction and is dropped.
+        """
+        pv = self.phrase_vectors(phrases, text, key).filter(F.col("vector").isNotNull())
+        return project_out(pv, key, "vector", self.components, out, unit=True)
 
     def save(self, path: str) -> None:
         """Write word counts as Parquet and alpha, corpus size and components as JSON."""
@@ -208,6 +217,48 @@ class SIFModel:
         return cls(counts, meta["total"], meta["alpha"], comps, vectors, meta["dim"])
 
 
+def project_out(df: DataFrame, key: str, column: str, components: np.ndarray, out: str,
+                unit: bool) -> DataFrame:
+    """(key, out): each vector minus its projection on every component, optionally unit-scaled.
+
+    The arithmetic runs in NumPy on whole Arrow batches (one matrix product per batch), so the
+    cost per row is linear in the dimension; the components are a small k x d array carried in
+    the task closure. With ``unit`` set, rows of zero length are dropped; otherwise a null
+    vector stays null.
+    """
+    comps = np.asarray(components, dtype=np.float64)
+    ktype = df.schema[key].dataType.simpleString()
+    list_type = pa.list_(pa.float64())
+
+    def run(batches):
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            keys, arr = batch.column(0), batch.column(1)
+            valid = arr.is_valid()
+            vkeys, varr = keys.filter(valid), arr.filter(valid)
+            if len(varr):
+                x = varr.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(varr), -1)
+                if comps.size:
+                    x = x - (x @ comps.T) @ comps
+                if unit:
+                    n = np.linalg.norm(x, axis=1)
+                    keep = n > 0
+                    x = x[keep] / n[keep, None]
+                    vkeys = vkeys.filter(pa.array(keep))
+                d = x.shape[1] if x.ndim == 2 else 0
+                offsets = pa.array(np.arange(0, len(x) * d + 1, d, dtype=np.int32)) if d else \
+                    pa.array(np.zeros(len(x) + 1, dtype=np.int32))
+                vec = pa.ListArray.from_arrays(offsets, pa.array(x.ravel(), type=pa.float64()))
+                yield pa.RecordBatch.from_arrays([vkeys, vec], [key, out])
+            if not unit and len(varr) < len(arr):
+                nkeys = keys.filter(pc.invert(valid))
+                yield pa.RecordBatch.from_arrays([nkeys, pa.nulls(len(nkeys), type=list_type)], [key, out])
+
+    src = df.select(F.col(key), F.col(column).cast("array<double>"))
+    return src.mapInArrow(run, f"{key} {ktype}, {out} array<double>")
+
+
 def remove_components_column(v: F.Column, components: np.ndarray) -> F.Column:
     """``v`` minus its projection on each component (literal arrays); null stays null."""
     out = v

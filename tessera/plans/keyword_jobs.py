@@ -66,16 +66,16 @@ def matching_units(model: SIFModel, keywords: DataFrame, column: str = "keyword"
     """
     low = keywords.select(column, F.lower(column).alias("_phrase"))
     phrases = low.select("_phrase").distinct()
-    emb = matching.unit_embeddings(model.transform(phrases, "_phrase", "_phrase"))
-    return low.join(emb.select("_phrase", "unit"), "_phrase").select(column, "unit")
+    emb = model.unit_transform(phrases, "_phrase", "_phrase")
+    return low.join(emb, "_phrase").select(column, "unit")
 
 
 def category_units(model: SIFModel, taxonomy: DataFrame) -> DataFrame:
     """(category_id, category, unit) for taxonomy rows whose cleaned path has a direction."""
     clean = taxonomy.select("category_id", "category", clean_category("category").alias("_phrase"))
     phrases = clean.select("_phrase").distinct()
-    emb = matching.unit_embeddings(model.transform(phrases, "_phrase", "_phrase"))
-    return clean.join(emb.select("_phrase", "unit"), "_phrase").select("category_id", "category", "unit")
+    emb = model.unit_transform(phrases, "_phrase", "_phrase")
+    return clean.join(emb, "_phrase").select("category_id", "category", "unit")
 
 
 @dataclass
@@ -342,7 +342,7 @@ def keyword_neighbours(spark: SparkSession, data_dir: str, k: int = 20,
     corpus = write_and_reload(kw.drop_empty_keywords(stored.select("keyword")).distinct(), f"{work}/corpus")
     model = fit_embedder(corpus, vectors, work)
     phrases = corpus.select(F.lower("keyword").alias("keyword")).distinct()
-    units = matching.unit_embeddings(model.transform(phrases, "keyword", "keyword")).select("keyword", "unit")
+    units = model.unit_transform(phrases, "keyword", "keyword")
     units = write_and_reload(units, f"{work}/units")
     return matching.nearest_neighbours(units, "keyword", "unit", k, method=method)
 
