@@ -55,3 +55,18 @@ def write_and_reload(df: DataFrame, path: str, partition_by: list[str] | None =
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
 
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one of ``schema`` if nothing is there yet.
+
+    Only a missing path counts as empty; any other failure to read is raised.
+    """
+    from pyspark.errors import AnalysisException
+
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], schema)
+        raise
