@@ -381,3 +381,11 @@ def embedder_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(restored.alpha).alias("alpha"),
         comp.alias("component"),
     )
+
+
+def apply_transform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows after a table-to-table step; here the label normaliser that runs before the
+    enrichment join (match type, location code and currency variants made uniform)."""
+    from tessera.operators.transforms import apply_step, normalise_fact_labels
+
+    return apply_step(read_table(spark, data_dir, "keyword_rows"), normalise_fact_labels)
