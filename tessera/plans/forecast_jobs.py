@@ -189,3 +189,96 @@ def forecast_sql_load(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{work}/load_report"
     )
     return spark.table(table)
+
+
+# --- reference SQL (DuckDB dialect) over the tables registered as views under their names -----
+
+_CELLS = """
+    SELECT msg_id, shortName, validDateTime AS validTime, validityDateTime, i,
+           lats[i] AS lat, lons[i] AS lon,
+           CASE WHEN isnan("values"[i]) THEN NULL ELSE "values"[i] END AS value,
+           coalesce(isnan("values"[i]), false) AS masked
+    FROM (
+        SELECT *, unnest(generate_series(1, n)) AS i
+        FROM (SELECT *, least(len(lats), len(lons), len("values")) AS n FROM {source}) AS sized
+        WHERE n > 0
+    ) AS positions
+"""
+
+_WINNERS = """
+    SELECT f.* FROM forecast_messages f
+    JOIN (SELECT max(msg_id) AS msg_id FROM forecast_messages
+          GROUP BY shortName, validDateTime, validityDateTime) w USING (msg_id)
+"""
+
+_BOXES = """
+    SELECT strRegion, region, geonameId,
+           round(least(lat_a, lat_b), 6) AS lat_lo, round(greatest(lat_a, lat_b), 6) AS lat_hi,
+           round(least(lon_a, lon_b), 6) AS lon_lo, round(greatest(lon_a, lon_b), 6) AS lon_hi,
+           (lat_a + lat_b) / 2 AS Latitude, (lon_a + lon_b) / 2 AS Longitude
+    FROM regions
+"""
+
+EXPLODE_GRID_SQL = f"""
+SELECT msg_id, (i - 1)::INTEGER AS pos, shortName, validTime, validityDateTime, lat, lon, value, masked
+FROM ({_CELLS.format(source="forecast_messages")}) AS cells
+"""
+
+MASKED_COUNTS_SQL = """
+SELECT shortName,
+       sum(len(list_filter(v, lambda x: isnan(x))))::BIGINT AS masked,
+       sum(len(v))::BIGINT AS cells
+FROM (SELECT shortName, "values"[1:least(len(lats), len(lons), len("values"))] AS v FROM forecast_messages) AS m
+GROUP BY shortName
+"""
+
+FORECAST_HORIZON_SQL = """
+SELECT msg_id FROM forecast_messages
+WHERE CAST(validDateTime AS DATE) BETWEEN DATE '2026-03-02' AND DATE '2026-03-08'
+  AND validityDateTime >= validDateTime
+  AND validityDateTime <= validDateTime + INTERVAL 5 DAY
+"""
+
+CROP_AREA_SQL = f"""
+SELECT msg_id, (i - 1)::INTEGER AS pos, shortName, validTime, validityDateTime, lat, lon, value, masked
+FROM ({_CELLS.format(source="forecast_messages")}) AS cells
+WHERE lat BETWEEN 36.5 AND 38.0 AND lon BETWEEN -7.5 AND -5.0
+  AND CAST(validityDateTime AS DATE) BETWEEN DATE '2026-03-02' AND DATE '2026-03-10'
+"""
+
+PLACE_DATE_GRID_SQL = """
+SELECT strRegion, region, geonameId, CAST(d AS DATE) AS issue_date
+FROM regions CROSS JOIN range(DATE '2026-03-02', DATE '2026-03-16', INTERVAL 1 DAY) AS t(d)
+"""
+
+JOIN_CELLS_TO_REGIONS_SQL = f"""
+WITH cells AS (
+    SELECT DISTINCT round(lat, 6) AS lat6, round(lon, 6) AS lon6
+    FROM ({_CELLS.format(source="(" + _WINNERS + ")")}) AS c
+)
+SELECT DISTINCT b.strRegion, b.region, b.geonameId, lat6 AS lat, lon6 AS lon
+FROM cells JOIN ({_BOXES}) b
+  ON lat6 BETWEEN b.lat_lo AND b.lat_hi AND lon6 BETWEEN b.lon_lo AND b.lon_hi
+"""
+
+_REGION_CELLS = f"""
+    SELECT b.*, c.shortName, c.validTime, c.validityDateTime, c.value, c.masked
+    FROM ({_CELLS.format(source="(" + _WINNERS + ")")}) c
+    JOIN ({_BOXES}) b
+      ON round(c.lat, 6) BETWEEN b.lat_lo AND b.lat_hi AND round(c.lon, 6) BETWEEN b.lon_lo AND b.lon_hi
+"""
+
+REGIONAL_FORECAST_LONG_SQL = f"""
+SELECT region, strRegion, geonameId, Latitude, Longitude, validTime, validityDateTime,
+       shortName AS valueName, avg(value) AS value, bool_and(masked) AS masked
+FROM ({_REGION_CELLS}) rc
+WHERE validityDateTime >= validTime AND validityDateTime <= validTime + INTERVAL 16 DAY
+GROUP BY region, strRegion, geonameId, Latitude, Longitude, validTime, validityDateTime, shortName
+"""
+
+REGION_MEANS_AT_CENTRE_SQL = f"""
+SELECT strRegion, shortName, validTime, validityDateTime, Latitude AS centre_lat, Longitude AS centre_lon,
+       avg(value) AS value, count(*) AS cells
+FROM ({_REGION_CELLS}) rc
+GROUP BY strRegion, shortName, validTime, validityDateTime, Latitude, Longitude
+"""

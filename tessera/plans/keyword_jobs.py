@@ -389,3 +389,66 @@ def apply_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     from tessera.operators.transforms import apply_step, normalise_fact_labels
 
     return apply_step(read_table(spark, data_dir, "keyword_rows"), normalise_fact_labels)
+
+
+# --- reference SQL (DuckDB dialect) over the tables registered as views under their names -----
+
+_FACT_KEYWORD = "nullif(replace(c15, chr(0), ''), '')"
+
+DISTINCT_KEYWORDS_SQL = f"""
+SELECT DISTINCT {_FACT_KEYWORD} AS keyword
+FROM keyword_rows
+WHERE starts_with(c9, 'DE') AND {_FACT_KEYWORD} IS NOT NULL
+"""
+
+SCAN_STATISTICS_SQL = f"""
+SELECT file_name,
+       count(*) AS total_rows,
+       count(*) FILTER (WHERE starts_with(c9, 'DE')) AS matching_rows,
+       count(DISTINCT CASE WHEN starts_with(c9, 'DE') THEN {_FACT_KEYWORD} END) AS distinct_keywords
+FROM keyword_rows
+GROUP BY file_name
+"""
+
+KEYWORD_FILE_GATE_SQL = """
+SELECT file_name, count(*) AS rows, bool_and(c15 IS NOT NULL) AS admitted
+FROM keyword_rows
+GROUP BY file_name
+"""
+
+KEYWORD_ROW_QUARANTINE_SQL = """
+SELECT file_name, line_no, c15 IS NULL AS short FROM keyword_rows
+"""
+
+MERGE_VOCABULARY_SQL = f"""
+SELECT DISTINCT keyword FROM (
+    SELECT keyword FROM stored_vocabulary
+    UNION ALL
+    SELECT {_FACT_KEYWORD} FROM keyword_rows WHERE starts_with(c9, 'DE')
+) AS both_sides
+WHERE keyword IS NOT NULL AND keyword <> ''
+"""
+
+WORD_FREQUENCIES_SQL = f"""
+WITH corpus AS (
+    SELECT DISTINCT {_FACT_KEYWORD} AS keyword FROM keyword_rows WHERE starts_with(c9, 'DE')
+), tokens AS (
+    SELECT unnest(regexp_split_to_array(keyword, '\\s+')) AS word FROM corpus WHERE keyword IS NOT NULL
+), counts AS (
+    SELECT word, count(*) AS count FROM tokens WHERE word <> '' GROUP BY word
+)
+SELECT word, count, (SELECT sum(count) FROM counts)::BIGINT AS total FROM counts
+"""
+
+SIF_WEIGHTS_SQL = f"""
+WITH corpus AS (
+    SELECT DISTINCT {_FACT_KEYWORD} AS keyword FROM keyword_rows WHERE starts_with(c9, 'DE')
+), tokens AS (
+    SELECT unnest(regexp_split_to_array(keyword, '\\s+')) AS word FROM corpus WHERE keyword IS NOT NULL
+), counts AS (
+    SELECT word, count(*)::DOUBLE AS count FROM tokens WHERE word <> '' GROUP BY word
+), total AS (SELECT sum(count) AS n FROM counts)
+SELECT word, 0.001 / (0.001 + count / n) AS weight FROM counts, total
+UNION ALL
+SELECT NULL AS word, 0.001 / (0.001 + 1.0 / (n + 1)) AS weight FROM total
+"""

@@ -34,3 +34,31 @@ def build_segment_dictionary(spark: SparkSession, data_dir: str, source_lang: st
     factory = tx.memory_translator(read_table(spark, data_dir, "segment_dictionary"))
     built = tx.build_dictionary(segments, factory, source_lang, TARGET_LANGUAGES)
     return write_and_reload(built, f"{work}/dictionary")
+
+
+# --- reference SQL (DuckDB dialect) over the tables registered as views under their names -----
+
+_TRIM = "regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+
+DISTINCT_PATH_SEGMENTS_SQL = f"""
+SELECT DISTINCT segment FROM (
+    SELECT {_TRIM.format(c="unnest(string_split(category, '/'))")} AS segment FROM taxonomy
+) AS s WHERE segment <> ''
+"""
+
+TRANSLATE_TAXONOMY_SQL = f"""
+WITH pieces AS (
+    SELECT category_id, category,
+           unnest(string_split(category, '/')) AS raw,
+           generate_subscripts(string_split(category, '/'), 1) AS pos
+    FROM taxonomy
+), segments AS (
+    SELECT category_id, category, pos, {_TRIM.format(c="raw")} AS segment FROM pieces
+)
+SELECT s.category_id, s.category,
+       coalesce(string_agg(coalesce(d.translation, s.segment), '/' ORDER BY s.pos)
+                FILTER (WHERE s.segment <> ''), '') AS category_ES
+FROM segments s
+LEFT JOIN (SELECT segment, translation FROM segment_dictionary WHERE lang = 'es') d ON d.segment = s.segment
+GROUP BY s.category_id, s.category
+"""
