@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tessera.context import read_table, run_folder, write_and_reload
 from tessera.operators import forecast as fc
-from tessera.sinks.files import write_jsonl
+from tessera.operators.keymap import apply_key_map, parse_key_map
+from tessera.sinks.files import ISO_Z, write_csv, write_jsonl
 from tessera.sources.forecasts import parse_point_forecasts
 
 WIDE_COLUMNS = (
@@ -27,6 +28,14 @@ SQL_TABLE_COLUMNS = ["2t", "sf", "sp", "tcc", "tp", "ws", "rh", "region", "strRe
                      "validTime", "validityDateTime"]
 SQL_FLOAT_COLUMNS = ["2t", "sf", "sp", "tcc", "tp", "ws", "rh"]
 
+# The published field order of a forecast export when none is given, and its new names (all
+# empty: no field is renamed).
+DEFAULT_KEY_SEQUENCE = (
+    "2d,2t,10u,10v,ptype,sd,sf,sund,ssr,sp,tcc,tp,vis,ws,rh,"
+    "cityName,region,strRegion,geonameId,position,validTime,validityDateTime"
+)
+DEFAULT_NEW_KEY_SEQUENCE = ",,,,,,,,,,,,,,,,,,,,,"
+
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "forecast_messages")
@@ -54,6 +63,24 @@ def regional_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return table
 
 
+def regional_forecast_keyed(spark: SparkSession, data_dir: str,
+                            key_sequence: str = DEFAULT_KEY_SEQUENCE,
+                            new_key_sequence: str = DEFAULT_NEW_KEY_SEQUENCE) -> DataFrame:
+    """The wide regional forecast published under a key map, as CSV with one header line.
+
+    The key map picks and orders the fields, splits the position into ``Latitude`` and
+    ``Longitude`` and renames fields whose new name is given. Times are written as ISO text
+    ending in Z. The table for all regions is computed at once, so the per-region outputs of a
+    region-by-region run are already one table.
+    """
+    key_map = parse_key_map(key_sequence, new_key_sequence)
+    work = run_folder(spark, "regional-forecast-keyed")
+    wide = regional_forecast_table(_messages(spark, data_dir), read_table(spark, data_dir, "regions"))
+    keyed = write_and_reload(apply_key_map(wide, key_map), f"{work}/table")
+    write_csv(keyed, f"{work}/csv", header=True, timestamp_format=ISO_Z)
+    return keyed
+
+
 def regional_forecast_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regional forecast with one row per region, time pair and parameter."""
     return regional_forecast_long_table(_messages(spark, data_dir), read_table(spark, data_dir, "regions"))
