@@ -17,10 +17,9 @@ import json
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,8 +75,9 @@ def gram_matrix(df: DataFrame, column: str, dim: int) -> np.ndarray:
     """Sum over rows of ``v v^T`` for the array column ``column`` (rows that are null are skipped).
 
     Each partition forms its partial d x d matrix with NumPy inside ``mapInArrow`` and emits it as
-    d rows; the rows are summed by a grouped aggregate over d keys, so the reduction is spread
-    over tasks and only the final d x d matrix is collected.
+    d rows; the rows of each matrix row index are gathered by a grouped aggregate over d keys and
+    added with NumPy, so the reduction is spread over tasks and only the final d x d matrix is
+    collected.
     """
 
     def partial(batches):
@@ -95,7 +95,10 @@ def gram_matrix(df: DataFrame, column: str, dim: int) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(dim, dtype=np.int32)), rows], ["i", "row"])
 
     parts = df.select(F.col(column).cast("array<double>")).mapInArrow(partial, "i int, row array<double>")
-    summed = parts.groupBy("i").agg(vector_to_array(Summarizer.sum(array_to_vector("row"))).alias("row"))
+    gathered = parts.groupBy("i").agg(F.count(F.lit(1)).alias("n"), F.collect_list("row").alias("_parts"))
+    summed = gathered.select("i", F.lit(1).cast("long").alias("n"), "_parts").mapInArrow(
+        _finish_means(dim, "i", "row"), "i int, n_tokens long, row array<double>"
+    )
     g = np.zeros((dim, dim))
     for r in summed.collect():
         g[r["i"]] = np.asarray(r["row"], dtype=np.float64)
@@ -156,28 +159,23 @@ class SIFModel:
         """(key, n_tokens, vector): the weighted mean word vector of each phrase.
 
         ``vector`` is null for a phrase without tokens and all zeros when no token has a vector.
-        When ``phrases`` is already partitioned by ``key`` (as after ``distinct``), the plan
-        needs no shuffle beyond that one: tokens are exploded in place, joined to a broadcast
-        lexicon and summed per key.
+        ``phrases`` should hold each key once. Tokens are exploded and looked up in the lexicon
+        (broadcast when its size allows). Each Arrow batch of looked-up tokens is reduced to one
+        weighted sum per phrase with NumPy, the few partial sums of a phrase are gathered by a
+        grouped ``collect_list``, and a second Arrow pass adds them and divides by the token
+        count. Per token there is only vectorised arithmetic; per phrase, one small row.
         """
-        zeros = F.array_repeat(F.lit(0.0), self.dim)
+        ktype = phrases.schema[key].dataType.simpleString()
         toks = phrases.select(key, tokenize(text).alias("_tokens"))
         empty = toks.filter(F.size("_tokens") == 0).select(
             key, F.lit(0).cast("long").alias("n_tokens"), F.lit(None).cast("array<double>").alias("vector")
         )
-        exploded = toks.select(key, F.explode("_tokens").alias("word"))
-        joined = exploded.join(self._lexicon_for_join(), "word", "left")
-        contrib = F.when(
-            F.col("vector").isNull(), zeros
-        ).otherwise(F.transform("vector", lambda x: x * F.col("weight")))
-        summed = joined.groupBy(key).agg(
-            F.count(F.lit(1)).alias("n_tokens"),
-            Summarizer.sum(array_to_vector(contrib)).alias("_sum"),
-        )
-        mean = summed.select(
-            key,
-            "n_tokens",
-            F.transform(vector_to_array("_sum"), lambda x: x / F.col("n_tokens")).alias("vector"),
+        exploded = toks.filter(F.size("_tokens") > 0).select(key, F.explode("_tokens").alias("word"))
+        joined = exploded.join(self._lexicon_for_join(), "word", "left").select(key, "weight", "vector")
+        parts = joined.mapInArrow(_partial_sums(self.dim, key), f"{key} {ktype}, n long, s array<double>")
+        gathered = parts.groupBy(key).agg(F.sum("n").alias("n_tokens"), F.collect_list("s").alias("_parts"))
+        mean = gathered.mapInArrow(
+            _finish_means(self.dim, key), f"{key} {ktype}, n_tokens long, vector array<double>"
         )
         return mean.unionByName(empty)
 
@@ -217,6 +215,59 @@ class SIFModel:
         return cls(counts, meta["total"], meta["alpha"], comps, vectors, meta["dim"])
 
 
+def _list_column(x: np.ndarray, dim: int) -> pa.ListArray:
+    offsets = pa.array(np.arange(0, len(x) * dim + 1, dim, dtype=np.int32))
+    return pa.ListArray.from_arrays(offsets, pa.array(x.ravel(), type=pa.float64()))
+
+
+def _partial_sums(dim: int, key: str):
+    """Arrow function: rows (key, weight, vector) to one (key, n, weighted sum) per key and batch.
+
+    A null vector (a word without one) counts as a token and adds zeros.
+    """
+
+    def run(batches):
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            codes, uniques = pd.factorize(batch.column(0).to_pandas(), sort=False)
+            vec = batch.column(2)
+            weight = batch.column(1).fill_null(0.0).to_numpy(zero_copy_only=False)
+            x = np.zeros((batch.num_rows, dim))
+            valid = vec.is_valid().to_numpy(zero_copy_only=False)
+            if valid.any():
+                x[valid] = vec.filter(pa.array(valid)).flatten().to_numpy(zero_copy_only=False).reshape(-1, dim)
+            x *= weight[:, None]
+            order = np.argsort(codes, kind="stable")
+            sorted_codes = codes[order]
+            starts = np.r_[0, np.flatnonzero(np.diff(sorted_codes)) + 1]
+            sums = np.add.reduceat(x[order], starts, axis=0)
+            counts = np.diff(np.r_[starts, len(order)]).astype(np.int64)
+            keys = pa.array(uniques.take(sorted_codes[starts]), type=batch.schema.field(0).type)
+            yield pa.RecordBatch.from_arrays([keys, pa.array(counts), _list_column(sums, dim)], [key, "n", "s"])
+
+    return run
+
+
+def _finish_means(dim: int, key: str, out: str = "vector"):
+    """Arrow function: (key, n_tokens, list of partial sums) to (key, n_tokens, mean vector)."""
+
+    def run(batches):
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            parts = batch.column(2)
+            starts = parts.offsets.to_numpy(zero_copy_only=False)[:-1]
+            flat = parts.flatten().flatten().to_numpy(zero_copy_only=False).reshape(-1, dim)
+            n = batch.column(1).to_numpy(zero_copy_only=False).astype(np.float64)
+            means = np.add.reduceat(flat, starts, axis=0) / n[:, None]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), _list_column(means, dim)], [key, "n_tokens", out]
+            )
+
+    return run
+
+
 def project_out(df: DataFrame, key: str, column: str, components: np.ndarray, out: str,
                 unit: bool) -> DataFrame:
     """(key, out): each vector minus its projection on every component, optionally unit-scaled.

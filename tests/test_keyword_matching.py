@@ -9,6 +9,14 @@ import pytest
 from tests import sif_brute_force as bf
 
 
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def sf_small(request, data_root):
+    """The smallest tables, and the small tables with nulls, repeated rows and repeated keys."""
+    import os
+
+    return os.path.join(data_root, request.param)
+
+
 @pytest.fixture(scope="module")
 def small_tables(sf_small):
     facts = pd.read_parquet(f"{sf_small}/keyword_rows.parquet")
