@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.dates import parse_day
+
 PARAMETERS = ["2d", "2t", "10u", "10v", "ptype", "sd", "sf", "sund", "ssr", "sp", "tcc", "tp", "vis", "ws", "rh"]
 MESSAGE_KEY = ["shortName", "validDateTime", "validityDateTime"]
 COORD_DECIMALS = 6
@@ -71,7 +73,7 @@ def within_horizon(messages: DataFrame, days: int = DEFAULT_HORIZON_DAYS) -> Dat
 def issue_dates_between(messages: DataFrame, start: str, end: str) -> DataFrame:
     """Messages issued on a date from ``start`` to ``end`` (inclusive, ``YYYY-MM-DD``)."""
     d = F.to_date("validDateTime")
-    return messages.filter(d.between(F.to_date(F.lit(start)), F.to_date(F.lit(end))))
+    return messages.filter(d.between(parse_day(F.lit(start)), parse_day(F.lit(end))))
 
 
 def region_boxes(regions: DataFrame) -> DataFrame:
@@ -222,8 +224,9 @@ def crop_area(cells: DataFrame, north: float, west: float, south: float, east: f
 
 
 def target_dates_between(messages: DataFrame, start: str, end: str) -> DataFrame:
+    """Messages whose target date lies from ``start`` to ``end`` (inclusive, ``YYYY-MM-DD``)."""
     d = F.to_date("validityDateTime")
-    return messages.filter(d.between(F.to_date(F.lit(start)), F.to_date(F.lit(end))))
+    return messages.filter(d.between(parse_day(F.lit(start)), parse_day(F.lit(end))))
 
 
 def place_date_grid(places: DataFrame, start: str, end: str, name: str = "issue_date") -> DataFrame:
@@ -232,7 +235,7 @@ def place_date_grid(places: DataFrame, start: str, end: str, name: str = "issue_
     The dates are generated on each row (``explode(sequence)``), so no join is needed; a
     reversed range yields no dates.
     """
-    s, e = F.to_date(F.lit(start)), F.to_date(F.lit(end))
+    s, e = parse_day(F.lit(start)), parse_day(F.lit(end))
     dates = F.when(s <= e, F.sequence(s, e, F.expr("INTERVAL 1 DAY")))
     return places.select("*", F.explode(dates).alias(name))
 

@@ -145,3 +145,25 @@ def test_regional_forecast_keyed(spark, data_root):
         read_table(spark, folder, "forecast_messages"), read_table(spark, folder, "regions")
     )
     assert _bag(keyed, keyed.columns) == _bag(wide, keyed.columns)
+
+
+def test_date_helpers(spark):
+    import datetime as dt
+
+    from tessera.functions.dates import day_literal, days_after, parse_day, shift_days
+
+    df = spark.createDataFrame(
+        [(" 2026-03-02 ",), ("2026-02-31",), ("2026-00-00",), ("",), (None,)], "t string"
+    )
+    got = [r["d"] for r in df.select(parse_day("t").alias("d")).collect()]
+    assert got == [dt.date(2026, 3, 2), None, None, None, None]
+    row = spark.range(1).select(
+        shift_days(day_literal("2026-03-30"), 3).alias("later"),
+        shift_days(day_literal(" ", today=dt.date(2026, 1, 1)), -1).alias("before_today"),
+        days_after(F.lit("2026-03-05 18:00:00").cast("timestamp"), F.lit("2026-03-02 23:00:00").cast("timestamp")).alias("n"),
+    ).first()
+    assert row["later"] == dt.date(2026, 4, 2)
+    assert row["before_today"] == dt.date(2025, 12, 31)
+    assert row["n"] == 3
+    with pytest.raises(ValueError):
+        day_literal("")
