@@ -38,8 +38,12 @@ def write_csv(df: DataFrame, path: str, header: bool = False, sep: str = ",",
 
 
 def write_csv_per_file(df: DataFrame, path: str, file_column: str = "file_name") -> None:
-    """Headerless CSV, one output folder per input file (``<path>/<file_column>=<name>/``)."""
-    write_csv(df, path, header=False, partition_by=[file_column])
+    """Headerless CSV, one output folder per input file, named by the file's stem
+    (``<path>/file=<name without folder and extension>/``)."""
+    from tessera.functions.text import file_stem
+
+    stems = df.withColumn("file", file_stem(file_column)).drop(file_column)
+    write_csv(stems, path, header=False, partition_by=["file"])
 
 
 def write_jsonl(df: DataFrame, path: str, ignore_null_fields: bool = True,
