@@ -111,3 +111,26 @@ def memory_translator(dictionary: DataFrame, max_rows: int = BROADCAST_DICTIONAR
         return translate
 
     return factory
+
+
+def identity_translator() -> Translator:
+    """A translator that returns every text unchanged."""
+
+    def translate(texts: list[str], src: str, dest: str) -> list[str]:
+        return list(texts)
+
+    return translate
+
+
+def answers_from_memory(built: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Replace the answers of a built dictionary by stored translations where there are any.
+
+    Built with :func:`identity_translator`, this equals the translation-memory translator for a
+    memory of any size: one shuffle join on (segment, lang) instead of a broadcast.
+    """
+    stored = dictionary.select("segment", "lang", F.col("translation").alias("_stored")).dropDuplicates(
+        ["segment", "lang"]
+    )
+    return built.join(stored, ["segment", "lang"], "left").select(
+        "segment", "lang", F.coalesce("_stored", "translation").alias("translation"), "batch"
+    )

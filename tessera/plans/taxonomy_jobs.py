@@ -22,17 +22,25 @@ def translate_taxonomy(spark: SparkSession, data_dir: str, lang: str = "es") ->
     )
 
 
-def build_segment_dictionary(spark: SparkSession, data_dir: str, source_lang: str = "en") -> DataFrame:
+def build_segment_dictionary(spark: SparkSession, data_dir: str, source_lang: str = "en",
+                             memory_rows_limit: int = tx.BROADCAST_DICTIONARY_ROWS) -> DataFrame:
     """Distinct segments sent in batches of about 1,000 characters to a translator; the answers
     are stored as a new dictionary table.
 
     The translator answers from the stored dictionary (a translation memory) and returns a
-    segment it has no answer for unchanged; a service client plugs in as another factory.
+    segment it has no answer for unchanged; a service client plugs in as another factory. A
+    memory of up to ``memory_rows_limit`` rows is broadcast to the translating tasks; a larger
+    one is joined to the batched segments instead, with the same result.
     """
     work = run_folder(spark, "segment-dictionary")
     segments = write_and_reload(distinct_path_segments(spark, data_dir), f"{work}/segments")
-    factory = tx.memory_translator(read_table(spark, data_dir, "segment_dictionary"))
-    built = tx.build_dictionary(segments, factory, source_lang, TARGET_LANGUAGES)
+    memory = read_table(spark, data_dir, "segment_dictionary")
+    if memory.count() <= memory_rows_limit:
+        built = tx.build_dictionary(segments, tx.memory_translator(memory, memory_rows_limit), source_lang,
+                                    TARGET_LANGUAGES)
+    else:
+        batched = tx.build_dictionary(segments, tx.identity_translator, source_lang, TARGET_LANGUAGES)
+        built = tx.answers_from_memory(batched, memory)
     return write_and_reload(built, f"{work}/dictionary")
 
 

@@ -167,3 +167,15 @@ def test_date_helpers(spark):
     assert row["n"] == 3
     with pytest.raises(ValueError):
         day_literal("")
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_segment_dictionary_same_without_broadcast(spark, data_root, folder):
+    from tessera.plans import taxonomy_jobs
+
+    tables = os.path.join(data_root, folder)
+    cols = ["segment", "lang", "translation", "batch"]
+    broadcast = taxonomy_jobs.build_segment_dictionary(spark, tables)
+    joined = taxonomy_jobs.build_segment_dictionary(spark, tables, memory_rows_limit=0)
+    assert _bag(joined, cols) == _bag(broadcast, cols)
+    assert broadcast.count() > 0
