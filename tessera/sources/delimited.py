@@ -43,16 +43,21 @@ SHORT_ROW_ERROR = "row too short to hold column"
 QUOTED_FIELD = '"([^"]|"")*"'
 
 
+def csv_read_options(sep: str = ",", header: bool = False) -> dict[str, str]:
+    """Reader options shared by the batch readers here and the file-feed streams."""
+    return {
+        "header": str(header).lower(),
+        "sep": sep,
+        "quote": '"',
+        "escape": '"',
+        "multiLine": "false",
+        "mode": "PERMISSIVE",
+        "nullValue": NEVER_NULL,
+    }
+
+
 def _csv(spark: SparkSession, sep: str, header: bool):
-    return (
-        spark.read.option("header", header)
-        .option("sep", sep)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", False)
-        .option("mode", "PERMISSIVE")
-        .option("nullValue", NEVER_NULL)
-    )
+    return spark.read.options(**csv_read_options(sep, header))
 
 
 def read_fact_files(spark: SparkSession, path: str, sep: str = ",",

@@ -179,3 +179,20 @@ def test_segment_dictionary_same_without_broadcast(spark, data_root, folder):
     joined = taxonomy_jobs.build_segment_dictionary(spark, tables, memory_rows_limit=0)
     assert _bag(joined, cols) == _bag(broadcast, cols)
     assert broadcast.count() > 0
+
+
+def test_csv_fact_stream_takes_new_files_across_restarts(spark, data_root, scratch):
+    from tessera.streaming.jobs import stream_fact_csv_rows
+
+    facts = read_table(spark, os.path.join(data_root, "odd"), "keyword_rows")
+    names = sorted(r["file_name"] for r in facts.select("file_name").distinct().collect())
+    first, second = names[: len(names) // 2], names[len(names) // 2:]
+    landing, out, chk = f"{scratch}/landing", f"{scratch}/rows", f"{scratch}/chk"
+    for wave, part in enumerate([first, second]):
+        for name in part:
+            rows = facts.filter(F.col("file_name") == name).select(*FACT_COLUMNS)
+            write_csv(rows, f"{landing}/wave{wave}/{name}.d", header=False, single_file=True)
+        stream_fact_csv_rows(spark, landing, out, chk, pattern="part-*")
+        loaded = spark.read.parquet(out)
+        want = facts.filter(F.col("file_name").isin(first if wave == 0 else names))
+        assert _bag(loaded, FACT_COLUMNS) == _bag(want, FACT_COLUMNS)
