@@ -27,8 +27,9 @@ from tessera.functions.text import tokenize
 
 DEFAULT_ALPHA = 1e-3
 
-# Largest lexicon (words with a vector) joined by broadcast; beyond it the token join shuffles
-# on the word, and adaptive execution splits the partitions of very frequent words.
+# Largest lexicon (words with a vector) joined by broadcast, whole or cut to the words in use;
+# beyond it the token join shuffles on the word, and adaptive execution splits the partitions
+# of very frequent words.
 BROADCAST_LEXICON_BYTES = 256 * 1024 * 1024
 
 
@@ -148,19 +149,29 @@ class SIFModel:
         )
         return lex
 
-    def _lexicon_for_join(self) -> DataFrame:
+    def _lexicon_for_join(self, words: DataFrame) -> DataFrame:
+        """Lexicon rows for the tokens in ``words``, broadcast when their size allows.
+
+        A lexicon that fits whole is broadcast as it is. A larger one (a pretrained model holds
+        millions of words) is first cut to the distinct words the phrases use, by a semi join;
+        the cut is broadcast when it fits, and only otherwise does the token join shuffle on
+        the word.
+        """
+        row_bytes = self.dim * 8 + 64
         lex = self.lexicon()
-        n_words = self.vectors.count()
-        if n_words * (self.dim * 8 + 64) <= self.broadcast_lexicon_bytes:
+        if self.vectors.count() * row_bytes <= self.broadcast_lexicon_bytes:
             return F.broadcast(lex)
-        return lex
+        used = lex.join(words.select("word").distinct(), "word", "left_semi")
+        if used.count() * row_bytes <= self.broadcast_lexicon_bytes:
+            return F.broadcast(used)
+        return used
 
     def phrase_vectors(self, phrases: DataFrame, text: str, key: str) -> DataFrame:
         """(key, n_tokens, vector): the weighted mean word vector of each phrase.
 
         ``vector`` is null for a phrase without tokens and all zeros when no token has a vector.
         ``phrases`` should hold each key once. Tokens are exploded and looked up in the lexicon
-        (broadcast when its size allows). Each Arrow batch of looked-up tokens is reduced to one
+        (broadcast whole or cut to the words in use when the size allows). Each Arrow batch of looked-up tokens is reduced to one
         weighted sum per phrase with NumPy, the few partial sums of a phrase are gathered by a
         grouped ``collect_list``, and a second Arrow pass adds them and divides by the token
         count. Per token there is only vectorised arithmetic; per phrase, one small row.
@@ -171,7 +182,7 @@ class SIFModel:
             key, F.lit(0).cast("long").alias("n_tokens"), F.lit(None).cast("array<double>").alias("vector")
         )
         exploded = toks.filter(F.size("_tokens") > 0).select(key, F.explode("_tokens").alias("word"))
-        joined = exploded.join(self._lexicon_for_join(), "word", "left").select(key, "weight", "vector")
+        joined = exploded.join(self._lexicon_for_join(exploded), "word", "left").select(key, "weight", "vector")
         parts = joined.mapInArrow(_partial_sums(self.dim, key), f"{key} {ktype}, n long, s array<double>")
         gathered = parts.groupBy(key).agg(F.sum("n").alias("n_tokens"), F.collect_list("s").alias("_parts"))
         mean = gathered.mapInArrow(

@@ -80,3 +80,38 @@ def test_phrase_embeddings_match(spark, sf_small, small_tables, expected_model):
             assert e is None
         else:
             np.testing.assert_allclose(np.asarray(e), want, atol=1e-10)
+
+
+def test_phrase_vectors_same_for_every_lexicon_plan(spark, sf_small):
+    """Broadcasting the whole lexicon, only the words in use, or shuffling gives one result."""
+    from pyspark.sql import functions as F
+
+    from tessera.context import read_table, run_folder
+    from tessera.operators import keywords as kw
+    from tessera.plans import keyword_jobs as kj
+
+    facts = read_table(spark, sf_small, "keyword_rows")
+    vectors = read_table(spark, sf_small, "word_vectors")
+    corpus = kw.distinct_keywords(facts, kj.COUNTRY)
+    model = kj.fit_embedder(corpus, vectors, run_folder(spark, "lexicon-plans"))
+    dim = model.dim
+    tokens = corpus.select(F.explode(F.split("keyword", r"\s+")).alias("w")).distinct()
+    used = vectors.join(tokens.withColumnRenamed("w", "word"), "word", "left_semi").count()
+    assert 0 < used < vectors.count()
+
+    def vectors_with(limit_bytes):
+        model.broadcast_lexicon_bytes = limit_bytes
+        rows = model.phrase_vectors(corpus, "keyword", "keyword").collect()
+        return {r["keyword"]: (r["n_tokens"], r["vector"]) for r in rows}
+
+    whole = vectors_with(10**12)
+    cut = vectors_with(used * (dim * 8 + 64))
+    shuffled = vectors_with(0)
+    assert whole.keys() == cut.keys() == shuffled.keys()
+    for k, (n, v) in whole.items():
+        for other in (cut, shuffled):
+            assert other[k][0] == n
+            if v is None:
+                assert other[k][1] is None
+            else:
+                np.testing.assert_allclose(other[k][1], v, atol=1e-12)
