@@ -39,8 +39,10 @@ REGION_SCHEMA = StructType([
 NEVER_NULL = "\u0001\u0002no-null\u0002\u0001"
 
 SHORT_ROW_ERROR = "row too short to hold column"
-# A quoted field, quotes doubled inside, as the field counter skips it.
-QUOTED_FIELD = '"([^"]|"")*"'
+# The field counter drops doubled quotes first, then every quoted run: two flat patterns with
+# no repeated group, so that a long quoted field cannot nest the regex engine deeply.
+DOUBLED_QUOTE = '""'
+QUOTED_RUN = '"[^"]*"'
 
 
 def csv_read_options(sep: str = ",", header: bool = False) -> dict[str, str]:
@@ -76,7 +78,7 @@ def read_fact_files(spark: SparkSession, path: str, sep: str = ",",
 
 def _field_count(raw: F.Column, sep: str) -> F.Column:
     """Number of fields in a raw CSV line (quoted fields may hold the separator)."""
-    bare = F.regexp_replace(raw, QUOTED_FIELD, "")
+    bare = F.regexp_replace(F.regexp_replace(raw, DOUBLED_QUOTE, ""), QUOTED_RUN, "")
     return F.size(F.split(bare, re.escape(sep)))
 
 

@@ -196,3 +196,12 @@ def test_csv_fact_stream_takes_new_files_across_restarts(spark, data_root, scrat
         loaded = spark.read.parquet(out)
         want = facts.filter(F.col("file_name").isin(first if wave == 0 else names))
         assert _bag(loaded, FACT_COLUMNS) == _bag(want, FACT_COLUMNS)
+
+
+def test_read_column_long_quoted_field(spark, tmp_path):
+    # Made-up row whose keyword is a very long quoted text with commas and doubled quotes.
+    long_text = ('word, "x" ' * 20000).strip()
+    quoted = '"' + long_text.replace('"', '""') + '"'
+    _write_text(f"{tmp_path}/long", "f.csv", f"id,keyword,extra\n1,{quoted},z\n2,short\n3\n")
+    got = [r["keyword"] for r in read_column(spark, f"{tmp_path}/long", "keyword", errors="skip").collect()]
+    assert sorted(got) == sorted([long_text, "short"])
