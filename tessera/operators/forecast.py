@@ -27,21 +27,35 @@ BROADCAST_MESSAGE_IDS = 5_000_000
 BROADCAST_ASSIGNMENTS = 5_000_000
 
 
-def explode_cells(messages: DataFrame) -> DataFrame:
+# A bounding box is widened by this many degrees before it filters raw cell coordinates, so
+# that every cell whose coordinates round (to COORD_DECIMALS) into the box is kept.
+BOX_MARGIN = 1e-6
+
+
+def explode_cells(messages: DataFrame, box: tuple[float, float, float, float] | None = None) -> DataFrame:
     """One row per message and cell position, up to the shortest of the three arrays.
 
     Columns: msg_id, pos, shortName, validTime, validityDateTime, lat, lon, value, masked.
-    A NaN value becomes null with ``masked`` true.
+    A NaN value becomes null with ``masked`` true. With ``box`` = (lat_lo, lat_hi, lon_lo,
+    lon_hi), cells outside the box are dropped inside each message's arrays, before any row is
+    made; ``pos`` stays the cell's position in the message.
     """
     n = F.least(F.size("lats"), F.size("lons"), F.size("values"))
-    zipped = F.arrays_zip(
-        F.slice("lats", 1, n).alias("lat"), F.slice("lons", 1, n).alias("lon"),
-        F.slice("values", 1, n).alias("value"),
-    )
-    cells = messages.select(
-        "msg_id", "shortName", F.col("validDateTime").alias("validTime"), "validityDateTime",
-        F.posexplode(F.when(n > 0, zipped)).alias("pos", "cell"),
-    )
+    lat, lon, val = F.slice("lats", 1, n).alias("lat"), F.slice("lons", 1, n).alias("lon"), F.slice("values", 1, n).alias("value")
+    if box is None:
+        cells = messages.select(
+            "msg_id", "shortName", F.col("validDateTime").alias("validTime"), "validityDateTime",
+            F.posexplode(F.when(n > 0, F.arrays_zip(lat, lon, val))).alias("pos", "cell"),
+        )
+    else:
+        lat_lo, lat_hi, lon_lo, lon_hi = box
+        zipped = F.arrays_zip(F.sequence(F.lit(0), n - 1).alias("pos"), lat, lon, val)
+        inside = F.filter(zipped, lambda c: c["lat"].between(lat_lo - BOX_MARGIN, lat_hi + BOX_MARGIN)
+                          & c["lon"].between(lon_lo - BOX_MARGIN, lon_hi + BOX_MARGIN))
+        cells = messages.select(
+            "msg_id", "shortName", F.col("validDateTime").alias("validTime"), "validityDateTime",
+            F.explode(F.when(n > 0, inside)).alias("cell"),
+        ).withColumn("pos", F.col("cell.pos"))
     value = F.col("cell.value")
     return cells.select(
         "msg_id", F.col("pos").cast("int").alias("pos"), "shortName", "validTime", "validityDateTime",
@@ -124,15 +138,25 @@ def with_rounded_coords(cells: DataFrame) -> DataFrame:
     )
 
 
+def regions_extent(boxes: DataFrame) -> tuple[float, float, float, float]:
+    """The smallest box holding every region box (one small aggregate); cells outside it can
+    belong to no region. With no regions it is an empty box."""
+    r = boxes.agg(F.min("lat_lo"), F.max("lat_hi"), F.min("lon_lo"), F.max("lon_hi")).first()
+    if r is None or r[0] is None:
+        return (1.0, 0.0, 1.0, 0.0)
+    return (float(r[0]), float(r[1]), float(r[2]), float(r[3]))
+
+
 def region_cells(messages: DataFrame, regions: DataFrame, horizon_days: int | None = DEFAULT_HORIZON_DAYS,
                  tile: float = 1.0) -> DataFrame:
     """Cells of current messages (within the horizon) joined to every region holding them."""
     msgs = current_messages(messages)
     if horizon_days is not None:
         msgs = within_horizon(msgs, horizon_days)
-    cells = with_rounded_coords(explode_cells(msgs))
+    boxes = region_boxes(regions)
+    cells = with_rounded_coords(explode_cells(msgs, regions_extent(boxes)))
     distinct_cells = cells.select("lat6", "lon6").distinct()
-    assignment = assign_cells(distinct_cells, region_boxes(regions), tile)
+    assignment = assign_cells(distinct_cells, boxes, tile)
     if assignment.count() <= BROADCAST_ASSIGNMENTS:
         assignment = F.broadcast(assignment)
     return cells.join(assignment, ["lat6", "lon6"])
@@ -141,8 +165,9 @@ def region_cells(messages: DataFrame, regions: DataFrame, horizon_days: int | No
 def cells_in_regions(messages: DataFrame, regions: DataFrame) -> DataFrame:
     """(strRegion, region, geonameId, lat, lon): distinct current cells inside each box."""
     msgs = current_messages(messages)
-    cells = with_rounded_coords(explode_cells(msgs)).select("lat6", "lon6").distinct()
-    pairs = assign_cells(cells, region_boxes(regions))
+    boxes = region_boxes(regions)
+    cells = with_rounded_coords(explode_cells(msgs, regions_extent(boxes))).select("lat6", "lon6").distinct()
+    pairs = assign_cells(cells, boxes)
     return pairs.select("strRegion", "region", "geonameId", F.col("lat6").alias("lat"), F.col("lon6").alias("lon"))
 
 
