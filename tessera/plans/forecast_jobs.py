@@ -303,6 +303,38 @@ WHERE validityDateTime >= validTime AND validityDateTime <= validTime + INTERVAL
 GROUP BY region, strRegion, geonameId, Latitude, Longitude, validTime, validityDateTime, shortName
 """
 
+REGIONAL_FORECAST_SQL = f"""
+SELECT region, strRegion, geonameId, Latitude, Longitude, validTime, validityDateTime,
+       {", ".join(f"avg(value) FILTER (WHERE shortName = '{p}') AS \"{p}\"" for p in fc.PARAMETERS)},
+       {", ".join(f"coalesce(bool_and(masked) FILTER (WHERE shortName = '{p}'), false) AS \"{p}masked\""
+                  for p in fc.PARAMETERS)}
+FROM ({_REGION_CELLS}) rc
+WHERE validityDateTime >= validTime AND validityDateTime <= validTime + INTERVAL 16 DAY
+GROUP BY region, strRegion, geonameId, Latitude, Longitude, validTime, validityDateTime
+"""
+
+CITY_FORECAST_SQL = f"""
+WITH grid AS (
+    SELECT DISTINCT lat, lon FROM ({_CELLS.format(source="forecast_messages")}) AS c
+), points AS (
+    SELECT DISTINCT cityName, lat, lon FROM cities
+), ranked AS (
+    SELECT p.cityName, p.lat, p.lon, g.lat AS cell_lat, g.lon AS cell_lon,
+           row_number() OVER (PARTITION BY p.cityName, p.lat, p.lon
+                              ORDER BY sqrt(pow(g.lat - p.lat, 2) + pow(g.lon - p.lon, 2)), g.lat, g.lon) AS r
+    FROM points p CROSS JOIN grid g
+), current_cells AS (
+    SELECT * FROM ({_CELLS.format(source="(" + _WINNERS + ")")}) AS c
+)
+SELECT n.cityName, n.lat, n.lon, c.validTime, c.validityDateTime,
+       {", ".join(f"max(c.value) FILTER (WHERE c.shortName = '{p}') AS \"{p}\"" for p in fc.PARAMETERS)},
+       {", ".join(f"coalesce(bool_or(c.masked) FILTER (WHERE c.shortName = '{p}'), false) AS \"{p}masked\""
+                  for p in fc.PARAMETERS)}
+FROM ranked n JOIN current_cells c ON c.lat = n.cell_lat AND c.lon = n.cell_lon
+WHERE n.r = 1
+GROUP BY n.cityName, n.lat, n.lon, c.validTime, c.validityDateTime
+"""
+
 REGION_MEANS_AT_CENTRE_SQL = f"""
 SELECT strRegion, shortName, validTime, validityDateTime, Latitude AS centre_lat, Longitude AS centre_lon,
        avg(value) AS value, count(*) AS cells
