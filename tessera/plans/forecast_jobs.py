@@ -341,3 +341,10 @@ SELECT strRegion, shortName, validTime, validityDateTime, Latitude AS centre_lat
 FROM ({_REGION_CELLS}) rc
 GROUP BY strRegion, shortName, validTime, validityDateTime, Latitude, Longitude
 """
+
+
+FORECAST_HOURLY_SQL = f"""
+SELECT strRegion, validTime, date_trunc('hour', validityDateTime) AS hour, valueName, avg(value) AS value
+FROM ({REGIONAL_FORECAST_LONG_SQL}) AS long
+GROUP BY strRegion, validTime, date_trunc('hour', validityDateTime), valueName
+"""
