@@ -14,7 +14,7 @@ from tessera.context import read_table, run_folder, write_and_reload
 from tessera.operators import forecast as fc
 from tessera.operators.keymap import apply_key_map, parse_key_map
 from tessera.sinks.files import ISO_Z, write_csv, write_jsonl
-from tessera.sources.forecasts import parse_point_forecasts
+from tessera.sources.forecasts import POINT_PARAMETERS, parse_point_forecasts
 
 WIDE_COLUMNS = (
     ["region", "strRegion", "geonameId", "Latitude", "Longitude", "validTime", "validityDateTime"]
@@ -348,3 +348,24 @@ SELECT strRegion, validTime, date_trunc('hour', validityDateTime) AS hour, value
 FROM ({REGIONAL_FORECAST_LONG_SQL}) AS long
 GROUP BY strRegion, validTime, date_trunc('hour', validityDateTime), valueName
 """
+
+
+POINT_FORECAST_LOAD_SQL = f"""
+WITH once AS (
+    SELECT file_name, min(body) AS body FROM owm_files GROUP BY file_name
+), parsed AS (
+    SELECT file_name, body FROM once
+    WHERE json_valid(body) AND json_type(json_extract(body, '$.forecast')) = 'ARRAY'
+), records AS (
+    SELECT json_extract_string(body, '$.region') AS region,
+           CAST(json_extract(body, '$.strRegion') AS BIGINT) AS strRegion,
+           CAST(regexp_replace(json_extract_string(body, '$.issued'), 'Z$', '') AS TIMESTAMP) AS validTime,
+           unnest(CAST(json_extract(body, '$.forecast') AS JSON[])) AS f
+    FROM parsed
+)
+SELECT r.region, r.strRegion, g.geonameId, (g.lat_a + g.lat_b) / 2 AS Latitude, (g.lon_a + g.lon_b) / 2 AS Longitude,
+       r.validTime,
+       CAST(regexp_replace(json_extract_string(r.f, '$.validityDateTime'), 'Z$', '') AS TIMESTAMP) AS validityDateTime,
+       {", ".join(f"CAST(json_extract(r.f, '$.\"{p}\"') AS DOUBLE) AS \"{p}\"" for p in POINT_PARAMETERS)}
+FROM records r LEFT JOIN regions g ON g.strRegion = r.strRegion
+"""
