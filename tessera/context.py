@@ -39,6 +39,13 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/tessera/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def size_limit(spark: SparkSession, name: str, default: int) -> int:
+    """The limit ``name`` of a checked broadcast: the session setting ``spark.tessera.<name>``
+    when it is set, else ``default``. On a cluster, size these to executor memory."""
+    value = spark.conf.get(f"spark.tessera.{name}", None)
+    return default if value is None else int(value)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` from a folder of ``<name>.parquet`` tables."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")

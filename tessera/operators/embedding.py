@@ -23,6 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.context import size_limit
 from tessera.functions.text import tokenize
 
 DEFAULT_ALPHA = 1e-3
@@ -133,7 +134,7 @@ class SIFModel:
     components: np.ndarray
     vectors: DataFrame
     dim: int
-    broadcast_lexicon_bytes: int = field(default=BROADCAST_LEXICON_BYTES)
+    broadcast_lexicon_bytes: int | None = field(default=None)
 
     @property
     def unseen(self) -> float:
@@ -158,11 +159,14 @@ class SIFModel:
         the word.
         """
         row_bytes = self.dim * 8 + 64
+        limit = self.broadcast_lexicon_bytes
+        if limit is None:
+            limit = size_limit(self.vectors.sparkSession, "broadcastLexiconBytes", BROADCAST_LEXICON_BYTES)
         lex = self.lexicon()
-        if self.vectors.count() * row_bytes <= self.broadcast_lexicon_bytes:
+        if self.vectors.count() * row_bytes <= limit:
             return F.broadcast(lex)
         used = lex.join(words.select("word").distinct(), "word", "left_semi")
-        if used.count() * row_bytes <= self.broadcast_lexicon_bytes:
+        if used.count() * row_bytes <= limit:
             return F.broadcast(used)
         return used
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.context import size_limit
 from tessera.functions.dates import parse_day
 
 PARAMETERS = ["2d", "2t", "10u", "10v", "ptype", "sd", "sf", "sund", "ssr", "sp", "tcc", "tp", "vis", "ws", "rh"]
@@ -73,7 +74,7 @@ def current_messages(messages: DataFrame) -> DataFrame:
     id list is small enough to broadcast.
     """
     winners = messages.groupBy(*MESSAGE_KEY).agg(F.max("msg_id").alias("msg_id")).select("msg_id")
-    if winners.count() <= BROADCAST_MESSAGE_IDS:
+    if winners.count() <= size_limit(messages.sparkSession, "broadcastMessageIds", BROADCAST_MESSAGE_IDS):
         winners = F.broadcast(winners)
     return messages.join(winners, "msg_id", "left_semi")
 
@@ -157,7 +158,7 @@ def region_cells(messages: DataFrame, regions: DataFrame, horizon_days: int | No
     cells = with_rounded_coords(explode_cells(msgs, regions_extent(boxes)))
     distinct_cells = cells.select("lat6", "lon6").distinct()
     assignment = assign_cells(distinct_cells, boxes, tile)
-    if assignment.count() <= BROADCAST_ASSIGNMENTS:
+    if assignment.count() <= size_limit(messages.sparkSession, "broadcastAssignments", BROADCAST_ASSIGNMENTS):
         assignment = F.broadcast(assignment)
     return cells.join(assignment, ["lat6", "lon6"])
 

@@ -13,6 +13,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.context import size_limit
+
 # Dictionaries up to this many rows are broadcast to the segment rows.
 BROADCAST_DICTIONARY_ROWS = 5_000_000
 BATCH_CHARACTERS = 1000
@@ -36,7 +38,7 @@ def translate_paths(taxonomy: DataFrame, dictionary: DataFrame, lang: str,
     """Add ``<column>_<LANG>``: each segment translated (kept when it has no translation),
     blank segments dropped, joined by '/' in the original order. One row per taxonomy row."""
     words = dictionary.filter(F.col("lang") == lang).select("segment", "translation")
-    if words.count() <= BROADCAST_DICTIONARY_ROWS:
+    if words.count() <= size_limit(taxonomy.sparkSession, "broadcastDictionaryRows", BROADCAST_DICTIONARY_ROWS):
         words = F.broadcast(words)
     segs = path_segments(taxonomy, column).join(words, "segment", "left")
     piece = F.struct(F.col("pos"), F.coalesce("translation", "segment").alias("t"))
@@ -92,9 +94,11 @@ def build_dictionary(segments: DataFrame, translator_factory: Callable[[], Trans
     return segments.select("segment").mapInPandas(run, "segment string, lang string, translation string, batch int")
 
 
-def memory_translator(dictionary: DataFrame, max_rows: int = BROADCAST_DICTIONARY_ROWS) -> Callable[[], Translator]:
+def memory_translator(dictionary: DataFrame, max_rows: int | None = None) -> Callable[[], Translator]:
     """A translator factory answering from stored translations (a translation memory); a text
     it has never seen comes back unchanged. The memory is broadcast after a size check."""
+    if max_rows is None:
+        max_rows = size_limit(dictionary.sparkSession, "broadcastDictionaryRows", BROADCAST_DICTIONARY_ROWS)
     n = dictionary.count()
     if n > max_rows:
         raise ValueError(f"translation memory of {n} rows is too large to broadcast")

@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.context import read_table, run_folder, write_and_reload
+from tessera.context import read_table, run_folder, size_limit, write_and_reload
 from tessera.functions.text import category_label, clean_category
 from tessera.operators import keywords as kw
 from tessera.operators import matching
@@ -123,12 +123,13 @@ def enrich(facts: DataFrame, matches_wide: DataFrame, prefix: str = COUNTRY) ->
 
     Rows of other countries are dropped; rows without a keyword or without a match keep null
     categories; repeated rows stay repeated. The match table is broadcast when its row count
-    is below :data:`BROADCAST_MATCH_ROWS`; otherwise the join shuffles and adaptive execution
+    is below :data:`BROADCAST_MATCH_ROWS` (setting ``spark.tessera.broadcastMatchRows``); otherwise the join shuffles and adaptive execution
     splits the partitions of very frequent keywords.
     """
     rows = kw.strip_nul_fields(kw.country_facts(facts, prefix))
     n = matches_wide.count()
-    right = F.broadcast(matches_wide) if n <= BROADCAST_MATCH_ROWS else matches_wide
+    limit = size_limit(facts.sparkSession, "broadcastMatchRows", BROADCAST_MATCH_ROWS)
+    right = F.broadcast(matches_wide) if n <= limit else matches_wide
     return rows.join(right, "keyword", "left")
 
 

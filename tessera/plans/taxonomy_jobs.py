@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.context import read_table, run_folder, write_and_reload
+from tessera.context import read_table, run_folder, size_limit, write_and_reload
 from tessera.operators import taxonomy as tx
 
 TARGET_LANGUAGES = ["de", "es", "sl"]
@@ -23,7 +23,7 @@ def translate_taxonomy(spark: SparkSession, data_dir: str, lang: str = "es") ->
 
 
 def build_segment_dictionary(spark: SparkSession, data_dir: str, source_lang: str = "en",
-                             memory_rows_limit: int = tx.BROADCAST_DICTIONARY_ROWS) -> DataFrame:
+                             memory_rows_limit: int | None = None) -> DataFrame:
     """Distinct segments sent in batches of about 1,000 characters to a translator; the answers
     are stored as a new dictionary table.
 
@@ -35,6 +35,8 @@ def build_segment_dictionary(spark: SparkSession, data_dir: str, source_lang: st
     work = run_folder(spark, "segment-dictionary")
     segments = write_and_reload(distinct_path_segments(spark, data_dir), f"{work}/segments")
     memory = read_table(spark, data_dir, "segment_dictionary")
+    if memory_rows_limit is None:
+        memory_rows_limit = size_limit(spark, "broadcastDictionaryRows", tx.BROADCAST_DICTIONARY_ROWS)
     if memory.count() <= memory_rows_limit:
         built = tx.build_dictionary(segments, tx.memory_translator(memory, memory_rows_limit), source_lang,
                                     TARGET_LANGUAGES)
