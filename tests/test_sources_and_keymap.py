@@ -205,3 +205,22 @@ def test_read_column_long_quoted_field(spark, tmp_path):
     _write_text(f"{tmp_path}/long", "f.csv", f"id,keyword,extra\n1,{quoted},z\n2,short\n3\n")
     got = [r["keyword"] for r in read_column(spark, f"{tmp_path}/long", "keyword", errors="skip").collect()]
     assert sorted(got) == sorted([long_text, "short"])
+
+
+def test_vocabulary_stream_keeps_each_keyword_once_across_restarts(spark, data_root, scratch):
+    from tessera.operators import keywords as kw
+    from tessera.streaming.jobs import stream_vocabulary
+
+    facts = read_table(spark, os.path.join(data_root, "odd"), "keyword_rows")
+    names = sorted(r["file_name"] for r in facts.select("file_name").distinct().collect())
+    first, second = names[: len(names) // 2], names[len(names) // 2:]
+    landing, out, chk = f"{scratch}/landing", f"{scratch}/vocab", f"{scratch}/chk"
+    for wave, part in enumerate([first, second]):
+        facts.filter(F.col("file_name").isin(part)).write.mode("overwrite").parquet(f"{landing}/wave{wave}")
+        stream_vocabulary(spark, landing, out, chk, prefix="DE", pattern="part-*")
+        landed = facts.filter(F.col("file_name").isin(first if wave == 0 else names))
+        want = {r["keyword"] for r in kw.country_facts(landed, "DE").select("keyword")
+                .filter(F.col("keyword").isNotNull()).distinct().collect()}
+        got = [r["keyword"] for r in spark.read.parquet(out).collect()]
+        assert len(got) == len(set(got))
+        assert set(got) == want
