@@ -224,3 +224,42 @@ def test_vocabulary_stream_keeps_each_keyword_once_across_restarts(spark, data_r
         got = [r["keyword"] for r in spark.read.parquet(out).collect()]
         assert len(got) == len(set(got))
         assert set(got) == want
+
+
+def test_once_per_name_stream_skips_a_redelivered_name(spark, data_root, scratch, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from tessera.streaming.jobs import read_loaded_rows, read_receipts, stream_fact_files_once
+
+    facts = read_table(spark, os.path.join(data_root, "odd"), "keyword_rows")
+    rows = facts.select("file_name", "line_no", *FACT_COLUMNS).toPandas()
+    names = sorted(rows["file_name"].unique())
+    first, second = names[: len(names) // 2], names[len(names) // 2:]
+    landing, out, chk = str(tmp_path / "landing"), f"{scratch}/loaded", f"{scratch}/chk"
+
+    def land(folder, name, frame):
+        os.makedirs(folder, exist_ok=True)
+        pq.write_table(pa.Table.from_pandas(frame, preserve_index=False), os.path.join(folder, name))
+
+    for name in first:
+        land(f"{landing}/wave0", name, rows[rows["file_name"] == name])
+    stream_fact_files_once(spark, landing, out, chk)
+    # The second wave re-delivers one name with changed keywords; the first delivery stands.
+    again = rows[rows["file_name"] == first[0]].copy()
+    again["c15"] = "redelivered"
+    land(f"{landing}/wave1", first[0], again)
+    for name in second:
+        land(f"{landing}/wave1", name, rows[rows["file_name"] == name])
+    stream_fact_files_once(spark, landing, out, chk)
+
+    loaded = read_loaded_rows(spark, out).toPandas()
+    keys = list(zip(loaded["file_name"], loaded["line_no"]))
+    assert len(keys) == len(set(keys))
+    assert set(keys) == set(zip(rows["file_name"], rows["line_no"]))
+    assert "redelivered" not in set(loaded["c15"].dropna())
+    originals = Counter(tuple(r) for r in rows.astype(object).where(rows.notna(), None).itertuples(index=False))
+    for r in loaded.astype(object).where(loaded.notna(), None).itertuples(index=False):
+        assert originals[tuple(r)] > 0
+    receipts = {r["file_name"]: r["rows"] for r in read_receipts(spark, out).collect()}
+    assert receipts == rows.groupby("file_name")["line_no"].nunique().to_dict()
