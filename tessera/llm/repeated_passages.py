@@ -1,8 +1,8 @@
-"""Passages that documents share, found by hashing their sentences.
+"""Passages that documents share, found by hashing their lines phrase by phrase.
 
-Lines are cut into sentences, normalised (letter case and white space don't count) and hashed. All
+Lines are cut into phrases at punctuation, normalised (letter case and white space don't count) and hashed. All
 documents' digests are grouped, and the occurrence with the least document id and place is kept.
-Sentences in a row that occur earlier elsewhere form a passage; long enough passages are removed.
+Phrases in a row that occur earlier elsewhere form a passage; long enough passages are removed.
 """
 
 from __future__ import annotations
@@ -17,27 +17,27 @@ from pyspark.sql import functions as F
 from tessera.context import write_and_reload
 from tessera.llm import text_arrays as ta
 
-#: Sentences with fewer words are not compared; they go with the ones around them.
-SENTENCE_WORDS = 4
-#: Words in compared sentences that a passage needs to be removed.
+#: Phrases with fewer words are not compared; they go with the ones around them.
+PHRASE_WORDS = 4
+#: Words in compared phrases that a passage needs to be removed.
 PASSAGE_WORDS = 25
-_SENTENCE_ENDS = np.zeros(256, bool)
-_SENTENCE_ENDS[[ord(c) for c in ".!?"]] = True
+_PHRASE_ENDS = np.zeros(256, bool)
+_PHRASE_ENDS[[ord(c) for c in ".?,;:"]] = True
 _UNIT = "doc_id long, text_hash long, number int, start int, end int, n_words int, digest long"
 
 
 def repeated_passages(documents: DataFrame, folder: str) -> DataFrame:
     """One row for each passage to remove: doc_id, text_hash, start and end (code points, end exclusive),
-    n_words in compared sentences, kept_doc_id and kept_start of its first sentence's kept occurrence.
+    n_words in compared phrases, kept_doc_id and kept_start of its first phrase's kept occurrence.
 
     documents needs doc_id and text. text_hash tells rows with the same id apart. Rows that repeat
     id and text are one document. Null and empty texts, and rows without an id, have no passages.
     """
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    sentences = write_and_reload(rows.mapInArrow(_sentences, _UNIT), f"{folder}/sentences")
-    first = sentences.groupBy("digest").agg(F.min(F.struct("doc_id", "text_hash", "number", "start")).alias("kept"), F.count("*").alias("n"))
+    phrases = write_and_reload(rows.mapInArrow(_phrases, _UNIT), f"{folder}/phrases")
+    first = phrases.groupBy("digest").agg(F.min(F.struct("doc_id", "text_hash", "number", "start")).alias("kept"), F.count("*").alias("n"))
     first = first.where("n > 1").select("digest", "kept")
-    again = sentences.join(first, "digest").where(F.struct("doc_id", "text_hash", "number", "start") > F.col("kept")).distinct()
+    again = phrases.join(first, "digest").where(F.struct("doc_id", "text_hash", "number", "start") > F.col("kept")).distinct()
     document = ["doc_id", "text_hash"]
     in_order = F.row_number().over(Window.partitionBy(*document).orderBy("number"))
     runs = again.withColumn("run", F.col("number") - in_order).groupBy(*document, "run")
@@ -86,7 +86,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield run.set_column(at, run.schema.field(at), pa.array(texts, run.schema.field(at).type)).drop_columns(["_spans"])
 
 
-def _sentences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for run in ta.runs(batch, "text"):
             data, offsets = ta.utf8(run.column("text"))
@@ -96,12 +96,12 @@ def _sentences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lowered = ta.ASCII_LOWER[data]
             hashes = ta.span_hashes(lowered, words.starts, words.ends)
             lines = np.concatenate(([0], np.cumsum(data == ord("\n"))))[words.starts]
-            ends = _SENTENCE_ENDS[data[words.ends - 1]]
+            ends = _PHRASE_ENDS[data[words.ends - 1]]
             ends[:-1] |= lines[1:] != lines[:-1]
             ends[words.bounds[1:][np.diff(words.bounds) > 0] - 1] = True
             stops = np.flatnonzero(ends) + 1
             starts = np.concatenate(([0], stops[:-1]))
-            compared = stops - starts >= SENTENCE_WORDS
+            compared = stops - starts >= PHRASE_WORDS
             starts, stops = starts[compared], stops[compared]
             owners = np.searchsorted(words.bounds, starts, "right") - 1
             points = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))

@@ -122,31 +122,46 @@ def _repeated_lines(data: np.ndarray, offsets: np.ndarray, words: ta.Words) -> n
     return np.bincount(owners, minlength=rows) - np.bincount(different, minlength=rows)
 
 
+def rate(texts: pa.Array, limits: RepeatLimits) -> dict[str, np.ndarray]:
+    """The columns of rate_repetition for some texts."""
+    data, offsets = ta.utf8(texts)
+    words = ta.words(data, offsets)
+    n_words = np.diff(words.bounds)
+    owners = np.repeat(np.arange(len(texts), dtype=np.uint64), n_words)
+    lengths = repeat_lengths(ta.mix(ta.span_hashes(data, words.starts, words.ends) + owners), words.bounds)
+    in_windows = _sums(covered(lengths, WINDOW_WORDS), words.bounds)
+    in_passages = _sums(covered(lengths, limits.passage_words), words.bounds)
+    longest = np.zeros(len(texts), np.int64)
+    filled = np.flatnonzero(n_words)
+    if len(filled):
+        longest[filled] = np.maximum.reduceat(lengths, words.bounds[filled])
+    failed = (n_words < 10) | (100 * in_windows > 20 * n_words)
+    return {
+        "n_words": n_words,
+        "word_chars": _sums(((data & 0xC0) != 0x80) & ~ta.SEPARATORS[data], offsets),
+        "n_symbols": _sums(SYMBOLS[data], offsets),
+        "n_dup_lines": _repeated_lines(data, offsets, words),
+        "n_repeat_words": in_windows,
+        "base_failed": failed,
+        "kept": ~(failed | (in_passages > limits.covered * n_words) | (longest > limits.longest)),
+        "covered_words": in_passages,
+        "longest_repeat": longest,
+    }
+
+
 def _rated(batches: Iterator[pa.RecordBatch], limits: RepeatLimits) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for run in ta.runs(batch, "text"):
-            data, offsets = ta.utf8(run.column("text"))
-            words = ta.words(data, offsets)
-            n_words = np.diff(words.bounds)
-            owners = np.repeat(np.arange(run.num_rows, dtype=np.uint64), n_words)
-            lengths = repeat_lengths(ta.mix(ta.span_hashes(data, words.starts, words.ends) + owners), words.bounds)
-            in_windows = _sums(covered(lengths, WINDOW_WORDS), words.bounds)
-            in_passages = _sums(covered(lengths, limits.passage_words), words.bounds)
-            longest = np.zeros(run.num_rows, np.int64)
-            filled = np.flatnonzero(n_words)
-            if len(filled):
-                longest[filled] = np.maximum.reduceat(lengths, words.bounds[filled])
-            failed = (n_words < 10) | (100 * in_windows > 20 * n_words)
-            beyond = (in_passages > limits.covered * n_words) | (longest > limits.longest)
-            counts = {
-                "n_words": n_words,
-                "word_chars": _sums(((data & 0xC0) != 0x80) & ~ta.SEPARATORS[data], offsets),
-                "n_symbols": _sums(SYMBOLS[data], offsets),
-                "n_dup_lines": _repeated_lines(data, offsets, words),
-                "n_repeat_words": in_windows,
-                "base_failed": failed,
-                "kept": ~(failed | beyond),
-                "covered_words": in_passages,
-                "longest_repeat": longest,
-            }
-            yield pa.RecordBatch.from_arrays([run.column("id"), *map(pa.array, counts.values())], ["id", *counts])
+            rated = rate(run.column("text"), limits)
+            yield pa.RecordBatch.from_arrays([run.column("id"), *map(pa.array, rated.values())], ["id", *rated])
+
+
+def drop_repetitive(documents: DataFrame, limits: RepeatLimits = RepeatLimits(), *, text_column: str = "text") -> DataFrame:
+    """The documents that rate_repetition keeps, with all their columns."""
+    return documents.mapInArrow(partial(_good, limits=limits, column=text_column), documents.schema)
+
+
+def _good(batches: Iterator[pa.RecordBatch], limits: RepeatLimits, column: str) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for run in ta.runs(batch, column):
+            yield run.filter(pa.array(rate(run.column(column), limits)["kept"]))
