@@ -7,7 +7,7 @@ and only classes are compared:
 2. Each class also keeps an odd sketch: one-permutation MinHash samples folded into a parity
    bitmap. The XOR of two bitmaps counts the samples that differ, which tells similarities near
    the threshold apart far better than shared bands do.
-3. Every class is compared with a few hubs of its buckets. Links that survive the sketch are
+3. Every class is compared with one hub in each of its buckets. Links that survive the sketch are
    confirmed on the full sets, and linked classes become groups. This is linear in the size of a
    bucket, so a bucket with a third of all documents costs no more than many small ones.
 4. What is left are pairs in a common bucket but in different groups. They are compared by an
@@ -32,15 +32,14 @@ from tessera.llm import text_arrays as ta
 from tessera.llm.components import connected_components
 
 BANDS, BAND_ROWS = 24, 5
-#: Samples (one for each bin of hash values) and bits of an odd sketch.
-SAMPLE_BINS, SKETCH_BITS = 2048, 2048
-#: Hubs of a bucket that all its classes are compared with at first.
-HUBS = 3
+#: Samples (one for each bin of hash values) and bits of an odd sketch. With more bits, the code that
+#: Spark generates for a comparison outgrows what the JVM compiles, and runs a hundred times slower.
+SAMPLE_BINS, SKETCH_BITS = 8192, 1024
 #: Standard errors by which a sketch may fall short of the threshold and still be confirmed.
 SLACK = 4.0
 
 _SEEDS = ta.mix(np.arange(1, 2 * BANDS * BAND_ROWS + 1, dtype=np.uint64)).reshape(2, -1)
-_SIGNATURE = "n_shingles long, set_hash long, bands array<long>, n_samples int, sketch array<long>"
+_SIGNATURE = "n_shingles long, set_hash long, bands array<long>, room double, sketch array<long>"
 
 
 def group_near_duplicates(
@@ -62,7 +61,7 @@ def group_near_duplicates(
     """
     documents = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     signed = write_and_reload(
-        documents.mapInArrow(partial(_sign, width=shingle_words), f"id long, {_SIGNATURE}"), f"{folder}/signatures"
+        documents.mapInArrow(partial(_sign, width=shingle_words, threshold=percent / 100), f"id long, {_SIGNATURE}"), f"{folder}/signatures"
     )
     classes = signed.where("n_shingles > 0 and id is not null").groupBy("set_hash").agg(F.min("id").alias("id"))
     classes = write_and_reload(classes, f"{folder}/classes")
@@ -70,13 +69,13 @@ def group_near_duplicates(
     buckets = first.select("set_hash", F.explode("bands").alias("bucket"))
     hubs = buckets.groupBy("bucket").agg(
         F.count("*").alias("size"),
-        F.array(*[F.min_by("set_hash", F.xxhash64("set_hash", F.lit(i))) for i in range(HUBS)]).alias("hubs"),
+        F.min_by("set_hash", F.xxhash64("set_hash", "bucket")).alias("hub"),
     )
-    shared = buckets.join(hubs.where("size > 1").select("bucket", "hubs"), "bucket")
+    shared = buckets.join(hubs.where("size > 1").select("bucket", "hub"), "bucket")
     shared = write_and_reload(shared, f"{folder}/buckets")
     members = write_and_reload(shared.select("set_hash").distinct(), f"{folder}/members")
     sketches = write_and_reload(
-        first.join(members, "set_hash", "left_semi").select("set_hash", "n_shingles", "n_samples", "sketch"),
+        first.join(members, "set_hash", "left_semi").select("set_hash", "n_shingles", "room", "sketch"),
         f"{folder}/sketches",
     )
     ids = classes.join(members, "set_hash", "left_semi").select("id")
@@ -86,10 +85,10 @@ def group_near_duplicates(
     texts = write_and_reload(texts.dropDuplicates(["set_hash"]), f"{folder}/texts")
     confirm = partial(_confirmed, texts=texts, width=shingle_words, percent=percent)
 
-    to_hubs = shared.select("set_hash", F.explode(F.array_distinct("hubs")).alias("hub")).where("set_hash <> hub")
+    to_hubs = shared.where("set_hash <> hub")
     to_hubs = to_hubs.select(F.greatest("set_hash", "hub").alias("a"), F.least("set_hash", "hub").alias("b")).distinct()
     likely = to_hubs.join(_named(sketches, "a"), "a").join(_named(sketches, "b"), "b")
-    likely = likely.where(_may_link(percent / 100)).select("a", "b")
+    likely = likely.where(_may_link(percent)).select("a", "b")
     links = write_and_reload(confirm(likely), f"{folder}/hub-links")
     groups = connected_components(links, f"{folder}/hub-groups")
 
@@ -99,7 +98,7 @@ def group_near_duplicates(
     open_rows = grouped.join(mixed.select("bucket"), "bucket", "left_semi").join(sketches, "set_hash")
     open_rows = write_and_reload(open_rows, f"{folder}/open")
     left, right = _named(open_rows, "a"), _named(open_rows, "b")
-    across = left.join(right, (F.col("bucket_a") == F.col("bucket_b")) & (F.col("root_a") < F.col("root_b")) & _may_link(percent / 100))
+    across = left.join(right, (F.col("bucket_a") == F.col("bucket_b")) & (F.col("root_a") < F.col("root_b")) & _may_link(percent))
     across = write_and_reload(across.select("a", "b").distinct(), f"{folder}/across")
     more = write_and_reload(confirm(across.join(to_hubs, ["a", "b"], "left_anti")), f"{folder}/more-links")
     if not more.isEmpty():
@@ -126,22 +125,28 @@ def _named(rows: DataFrame, name: str) -> DataFrame:
     return rows.select(*[F.col(c).alias(name if c == "set_hash" else f"{c}_{name}") for c in rows.columns])
 
 
-def _may_link(threshold: float) -> Column:
-    """Whether the odd sketches of a and b leave room for a similarity of threshold or more.
+def _may_link(percent: int) -> Column:
+    """Whether sizes and odd sketches of a and b leave room for a similarity of percent or more."""
+    odd = sum(F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_BITS // 64))
+    near = f"100 * n_shingles_a >= {percent} * n_shingles_b and 100 * n_shingles_b >= {percent} * n_shingles_a"
+    return F.expr(near) & (odd <= F.col("room_a") + F.col("room_b"))
+
 
-    At that similarity the union has a known size, which fills a number of bins, and the least
-    value of a filled bin is shared with a chance of threshold. That gives the samples that
-    differ, hence the odd bits to expect and their standard error.
+def odd_bits_allowed(sizes: np.ndarray, samples: np.ndarray, threshold: float) -> np.ndarray:
+    """Odd bits between a set and another of its size that is just similar enough, with SLACK standard errors.
+
+    The union of the two has a known size then and fills a number of bins, and the least value of
+    a filled bin is shared with a chance of threshold. Each side brings half of this to a comparison;
+    similar sets have similar sizes.
     """
-    odd = sum(F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_BITS // 64))
-    return odd <= F.expr(f"""
-        aggregate(
-            array((n_shingles_a + n_shingles_b) / {1 + threshold}D), 0D,
-            (_, u) -> {SAMPLE_BINS} * (1 - exp(-u / {SAMPLE_BINS})),
-            bins -> aggregate(
-                array(greatest(n_samples_a + n_samples_b - {2 * threshold}D * bins, 0D)), 0D,
-                (_, differing) -> {SKETCH_BITS / 2}D * (1 - exp(-differing / {SKETCH_BITS / 2}D))
-                    + {SLACK}D * sqrt({4 * threshold * (1 - threshold)}D * bins + differing) + 1))""")
+    union = np.maximum(2 * sizes / (1 + threshold), 1)
+    bins = SAMPLE_BINS * -np.expm1(-union / SAMPLE_BINS)
+    differing = np.maximum(2 * samples - 2 * threshold * bins, 0)
+    even = np.exp(-4 * differing / SKETCH_BITS)
+    # The fewer shingles share a bin, the less is left to chance.
+    sampling = 4 * threshold * (1 - threshold) * bins * np.maximum(1 - bins / union, 0)
+    folding = np.maximum(SKETCH_BITS / 4 * (1 - even) - differing * even, 0)
+    return SKETCH_BITS / 2 * (1 - np.sqrt(even)) + SLACK * np.sqrt(sampling + folding) + 3
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -176,7 +181,7 @@ def _set_hashes(owners: np.ndarray, shingles: np.ndarray, rows: int) -> tuple[np
     return bounds, ta.mix(sums[bounds[1:]] - sums[bounds[:-1]] + sizes.astype(np.uint64)).view(np.int64)
 
 
-def _sign(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _sign(batches: Iterator[pa.RecordBatch], width: int, threshold: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for run in ta.runs(batch, "text"):
             rows = run.num_rows
@@ -202,10 +207,10 @@ def _sign(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBa
                     pa.array(np.diff(bounds)),
                     pa.array(hashes),
                     _lists(bands.view(np.int64)),
-                    pa.array(np.bincount(owners[sampled], minlength=rows).astype(np.int32)),
+                    pa.array(odd_bits_allowed(np.diff(bounds), np.bincount(owners[sampled], minlength=rows), threshold) / 2),
                     _lists(sketch),
                 ],
-                ["id", "n_shingles", "set_hash", "bands", "n_samples", "sketch"],
+                ["id", "n_shingles", "set_hash", "bands", "room", "sketch"],
             )
 
 
