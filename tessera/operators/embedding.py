@@ -283,13 +283,17 @@ def _finish_means(dim: int, key: str, out: str = "vector"):
     return run
 
 
+#: A vector shorter than this share of its length before a projection counts as zero.
+ROUNDING = 1e-6
+
+
 def project_out(df: DataFrame, key: str, column: str, components: np.ndarray, out: str,
                 unit: bool) -> DataFrame:
     """(key, out): each vector minus its projection on every component, optionally unit-scaled.
 
     The arithmetic runs in NumPy on whole Arrow batches (one matrix product per batch), so the
     cost per row is linear in the dimension; the components are a small k x d array carried in
-    the task closure. With ``unit`` set, rows of zero length are dropped; otherwise a null
+    the task closure. With ``unit`` set, rows of which only rounding noise is left are dropped; otherwise a null
     vector stays null.
     """
     comps = np.asarray(components, dtype=np.float64)
@@ -305,11 +309,12 @@ def project_out(df: DataFrame, key: str, column: str, components: np.ndarray, ou
             vkeys, varr = keys.filter(valid), arr.filter(valid)
             if len(varr):
                 x = varr.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(varr), -1)
+                before = np.linalg.norm(x, axis=1)
                 if comps.size:
                     x = x - (x @ comps.T) @ comps
                 if unit:
                     n = np.linalg.norm(x, axis=1)
-                    keep = n > 0
+                    keep = n > ROUNDING * before
                     x = x[keep] / n[keep, None]
                     vkeys = vkeys.filter(pa.array(keep))
                 d = x.shape[1] if x.ndim == 2 else 0
