@@ -111,7 +111,8 @@ def word_values(letters: np.ndarray, bounds: np.ndarray, weights: np.ndarray) ->
 
 
 def _text_features(found: Units, values: np.ndarray, n_texts: int) -> np.ndarray:
-    """For each text: its highest and second-highest word value, and its highest sentence sum."""
+    """For each text: its highest and second-highest word value, and its highest sentence sum
+    by the square root of the sentence's words, so that length alone says nothing."""
     features = np.zeros((n_texts, 3))
     if len(found.form):
         of_words = values[found.form]
@@ -122,7 +123,7 @@ def _text_features(found: Units, values: np.ndarray, n_texts: int) -> np.ndarray
         second = first[np.diff(np.append(first, len(order))) > 1] + 1
         features[texts[second], 1] = of_words[order][second]
         starts = np.flatnonzero(np.append(True, (found.sentence[1:] != found.sentence[:-1]) | (found.text[1:] != found.text[:-1])))
-        np.maximum.at(features[:, 2], found.text[starts], np.add.reduceat(np.maximum(of_words, 0), starts))
+        np.maximum.at(features[:, 2], found.text[starts], np.add.reduceat(np.maximum(of_words, 0), starts) / np.sqrt(np.diff(np.append(starts, len(of_words)))))
     return features
 
 
