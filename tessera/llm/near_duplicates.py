@@ -75,7 +75,7 @@ def group_near_duplicates(
     shared = write_and_reload(shared, f"{folder}/buckets")
     members = write_and_reload(shared.select("set_hash").distinct(), f"{folder}/members")
     sketches = write_and_reload(
-        first.join(members, "set_hash", "left_semi").select("set_hash", "n_shingles", "room", "sketch"),
+        first.join(members, "set_hash", "left_semi").select("set_hash", "n_shingles", "room", "sketch", "bands"),
         f"{folder}/sketches",
     )
     ids = classes.join(members, "set_hash", "left_semi").select("id")
@@ -98,8 +98,14 @@ def group_near_duplicates(
     open_rows = grouped.join(mixed.select("bucket"), "bucket", "left_semi").join(sketches, "set_hash")
     open_rows = write_and_reload(open_rows, f"{folder}/open")
     left, right = _named(open_rows, "a"), _named(open_rows, "b")
-    across = left.join(right, (F.col("bucket_a") == F.col("bucket_b")) & (F.col("root_a") < F.col("root_b")) & _may_link(percent))
-    across = write_and_reload(across.select("a", "b").distinct(), f"{folder}/across")
+    # A pair counts in the least of its common buckets only. This is tested last, on few pairs.
+    least = F.col("bucket_a") == F.array_min(F.array_intersect("bands_a", "bands_b"))
+    across = left.join(
+        right, (F.col("bucket_a") == F.col("bucket_b")) & (F.col("root_a") < F.col("root_b")) & _may_link(percent) & least
+    )
+    across = write_and_reload(
+        across.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), f"{folder}/across"
+    )
     more = write_and_reload(confirm(across.join(to_hubs, ["a", "b"], "left_anti")), f"{folder}/more-links")
     if not more.isEmpty():
         groups = connected_components(links.union(more), f"{folder}/groups")
