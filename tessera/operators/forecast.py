@@ -11,10 +11,10 @@ the map side. Only the grouped result is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.context import size_limit
+from tessera.context import size_limit, write_and_reload
 from tessera.functions.dates import parse_day
 
 PARAMETERS = ["2d", "2t", "10u", "10v", "ptype", "sd", "sf", "sund", "ssr", "sp", "tcc", "tp", "vis", "ws", "rh"]
@@ -266,42 +266,123 @@ def place_date_grid(places: DataFrame, start: str, end: str, name: str = "issue_
     return places.select("*", F.explode(dates).alias(name))
 
 
-def nearest_cells(points: DataFrame, cells: DataFrame, tile: float = 1.0, max_rings: int = 12) -> DataFrame:
-    """For each point (point_id, lat, lon), the nearest cell (cell_lat, cell_lon).
+#: Degrees that no coordinate exceeds, whichever way longitudes are counted.
+MAX_DEGREES = 360
+
+
+def _coordinates(rows: DataFrame) -> DataFrame:
+    """Rows whose lat and lon are numbers on the globe."""
+    return rows.filter(F.abs("lat").between(0, MAX_DEGREES) & F.abs("lon").between(0, MAX_DEGREES))
+
+
+def nearest_cells(points: DataFrame, cells: DataFrame, folder: str, tile: float = 1.0) -> DataFrame:
+    """For each distinct point (lat, lon), the nearest cell (cell_lat, cell_lon).
 
     Euclidean distance in degrees; ties go to the smaller latitude, then longitude. Cells are
     found through tiles: a ring of ``r`` tiles around the point's tile is searched, and a
     candidate is final when it is nearer than ``r`` tiles, since no cell outside the ring is
-    nearer than that. Unresolved points retry with a doubled ring.
+    nearer than that. Points without one retry with a doubled ring until all are done; tiles
+    beyond the grid's own extent are never probed, so a far point costs little. Each ring's
+    result is written to ``folder``. A point that is not on the globe has no cell.
     """
-    tc = cells.select(
+    spark = points.sparkSession
+    tc = _coordinates(cells).select(
         F.col("lat").alias("cell_lat"), F.col("lon").alias("cell_lon"),
         _tile(F.col("lat"), tile).alias("t_lat"), _tile(F.col("lon"), tile).alias("t_lon"),
     )
-    pending = points.select("point_id", "lat", "lon")
-    found = None
+    extent = tc.agg(F.min("t_lat"), F.max("t_lat"), F.min("t_lon"), F.max("t_lon")).first()
+    pending = _coordinates(points.select("lat", "lon")).distinct()
+    schema = "lat double, lon double, cell_lat double, cell_lon double"
+    found = spark.createDataFrame([], schema)
+    if extent[0] is None:
+        return found
+
+    def probed(c: str, r: int, first: int, last: int) -> Column:
+        low = F.greatest(_tile(F.col(c), tile) - r, F.lit(first))
+        high = F.least(_tile(F.col(c), tile) + r, F.lit(last))
+        return F.explode(F.when(low <= high, F.sequence(low, high)))
+
     r = 1
-    for _ in range(max_rings):
-        offs = F.sequence(F.lit(-r), F.lit(r))
-        probes = (
-            pending.select("point_id", "lat", "lon", F.explode(offs).alias("d_lat"))
-            .select("*", F.explode(offs).alias("d_lon"))
-            .select(
-                "point_id", "lat", "lon",
-                (_tile(F.col("lat"), tile) + F.col("d_lat")).alias("t_lat"),
-                (_tile(F.col("lon"), tile) + F.col("d_lon")).alias("t_lon"),
-            )
+    while not pending.isEmpty():
+        probes = pending.select("*", probed("lat", r, *extent[:2]).alias("t_lat"))
+        probes = probes.select("*", probed("lon", r, *extent[2:]).alias("t_lon"))
+        distance = F.sqrt((F.col("cell_lat") - F.col("lat")) ** 2 + (F.col("cell_lon") - F.col("lon")) ** 2)
+        best = probes.join(tc, ["t_lat", "t_lon"]).groupBy("lat", "lon").agg(
+            F.min(F.struct(distance.alias("d"), "cell_lat", "cell_lon")).alias("b")
         )
-        cand = probes.join(tc, ["t_lat", "t_lon"])
-        dist = F.sqrt((F.col("cell_lat") - F.col("lat")) ** 2 + (F.col("cell_lon") - F.col("lon")) ** 2)
-        best = cand.groupBy("point_id").agg(
-            F.min_by(F.struct(dist.alias("d"), "cell_lat", "cell_lon"),
-                     F.struct(dist, "cell_lat", "cell_lon")).alias("b")
-        ).select("point_id", "b.d", "b.cell_lat", "b.cell_lon")
-        ok = best.filter(F.col("d") < F.lit(r * tile)).select("point_id", "cell_lat", "cell_lon")
-        found = ok if found is None else found.unionByName(ok)
-        pending = pending.join(ok.select("point_id"), "point_id", "left_anti")
-        if pending.count() == 0:
-            break
+        near = best.filter(F.col("b.d") < r * tile).select("lat", "lon", "b.cell_lat", "b.cell_lon")
+        near = write_and_reload(near, f"{folder}/ring-{r}")
+        found = found.union(near)
+        pending = write_and_reload(pending.join(near, ["lat", "lon"], "left_anti"), f"{folder}/beyond-{r}")
         r *= 2
     return found
+
+
+def forecast_at_points(messages: DataFrame, points: DataFrame, folder: str) -> DataFrame:
+    """One row per row of ``points`` and (issue, target) pair of the messages.
+
+    Columns: those of ``points``, cell_lat, cell_lon, validTime, validityDateTime, then a value
+    and a masked flag per parameter, from the current messages at the point's nearest cell. The
+    cell is chosen among the cells of all messages, so it is the same for all times and
+    parameters. Where a pair has no value for it, values are null and flags false.
+    """
+    grid = write_and_reload(explode_cells(messages).select("lat", "lon").distinct(), f"{folder}/grid")
+    nearest = nearest_cells(points, grid, f"{folder}/nearest")
+    wanted = nearest.select(F.col("cell_lat").alias("lat"), F.col("cell_lon").alias("lon")).distinct()
+    means = [F.max(F.when(F.col("shortName") == p, F.col("value"))).alias(p) for p in PARAMETERS]
+    flags = [F.max(F.when(F.col("shortName") == p, F.col("masked"))).alias(f"{p}masked") for p in PARAMETERS]
+    values = (
+        explode_cells(current_messages(messages)).join(wanted, ["lat", "lon"], "left_semi")
+        .groupBy(F.col("lat").alias("cell_lat"), F.col("lon").alias("cell_lon"), "validTime", "validityDateTime")
+        .agg(*means, *flags)
+    )
+    pairs = messages.select(F.col("validDateTime").alias("validTime"), "validityDateTime").distinct()
+    rows = points.join(nearest, ["lat", "lon"], "left").crossJoin(pairs)
+    rows = rows.join(values, ["cell_lat", "cell_lon", "validTime", "validityDateTime"], "left")
+    return rows.select(
+        *points.columns, "cell_lat", "cell_lon", "validTime", "validityDateTime", *PARAMETERS,
+        *[F.coalesce(f"{p}masked", F.lit(False)).alias(f"{p}masked") for p in PARAMETERS],
+    )
+
+
+def daily_weather(wide: DataFrame) -> DataFrame:
+    """The wide regional table by day of the target time, per region and issue.
+
+    Temperatures are the least, mean and greatest of the day's steps. Running totals become day
+    amounts: the value at the next midnight minus that at the day's own, null if either is
+    missing.
+    """
+    totals = ["tp", "sf", "sund", "ssr"]
+    day = F.to_date("validityDateTime")
+    midnight = F.col("validityDateTime") == day.cast("timestamp_ntz")
+    days = wide.groupBy("strRegion", "validTime", day.alias("day")).agg(
+        F.count(F.lit(1)).alias("steps"),
+        F.min("2t").alias("t_min"), F.avg("2t").alias("t_mean"), F.max("2t").alias("t_max"),
+        *[F.max(F.when(midnight, F.col(p))).alias(p) for p in totals],
+    )
+    later = Window.partitionBy("strRegion", "validTime").orderBy("day")
+    follows = F.lead("day").over(later) == F.date_add("day", 1)
+    amounts = [F.when(follows, F.lead(p).over(later) - F.col(p)).alias(f"{p}_day") for p in totals]
+    return days.select("strRegion", "validTime", "day", "steps", "t_min", "t_mean", "t_max", *amounts)
+
+
+#: Parameters whose forecasts can be held against a later analysis: no running totals, no codes.
+COMPARABLE = ["2d", "2t", "10u", "10v", "sd", "sp", "tcc", "vis", "ws", "rh"]
+
+
+def accuracy_by_lead(long: DataFrame) -> DataFrame:
+    """Mean error and mean absolute error per parameter and hours of lead, over all regions.
+
+    The value issued at the target time itself (lead zero) stands for what happened. Forecasts
+    without one, and null values, make no pair.
+    """
+    values = long.filter(F.col("valueName").isin(COMPARABLE) & F.col("value").isNotNull())
+    happened = values.filter("validityDateTime = validTime").select(
+        "strRegion", "valueName", "validityDateTime", F.col("value").alias("actual")
+    )
+    pairs = values.filter("validityDateTime > validTime").join(happened, ["strRegion", "valueName", "validityDateTime"])
+    lead = F.timestamp_diff("HOUR", "validTime", "validityDateTime").cast("int")
+    error = F.col("value") - F.col("actual")
+    return pairs.groupBy(F.col("valueName").alias("shortName"), lead.alias("lead_hours")).agg(
+        F.count(F.lit(1)).alias("pairs"), F.avg(error).alias("bias"), F.avg(F.abs(error)).alias("mae")
+    )

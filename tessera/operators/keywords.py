@@ -6,7 +6,7 @@ prefix names the country and ``c15`` is the search keyword; the other fields are
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.text import clean_keyword, strip_nul
@@ -129,3 +129,20 @@ def sample_keywords(keywords: DataFrame, n: int, seed: int, column: str = "keywo
             return whole.unionByName(edge).select(column)
         seen += cnt
     return distinct
+
+
+def daily_totals(facts: DataFrame, category: str) -> DataFrame:
+    """Facts and their impressions, clicks, cost and conversions per report date, category and currency.
+
+    A date that is no calendar date and a blank currency are null. A value that is no plain
+    decimal number counts as 0, so no fact is dropped.
+    """
+    def amount(c: str) -> Column:
+        return F.sum(F.when(F.col(c).rlike(r"\A[+-]?[0-9]+(\.[0-9]+)?\z"), F.col(c).cast("double")).otherwise(0.0))
+
+    date = F.when(F.col("c1").rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date("c1", "yyyy-MM-dd"))
+    currency = F.nullif(F.upper(F.btrim("c16", F.lit(" \t\n\r\f\v"))), F.lit(""))
+    return facts.groupBy(date.alias("report_date"), F.col(category).alias("category"), currency.alias("currency")).agg(
+        F.count(F.lit(1)).alias("facts"), amount("c11").alias("impressions"), amount("c12").alias("clicks"),
+        amount("c13").alias("cost"), amount("c18").alias("conversions"),
+    )

@@ -138,38 +138,28 @@ def place_date_grid(spark: SparkSession, data_dir: str, start: str = "2026-03-02
     return fc.place_date_grid(regions, start, end)
 
 
-def city_forecast_table(messages: DataFrame, cities: DataFrame) -> DataFrame:
-    """Per city row and time pair, the values of the nearest grid cell.
+def city_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast at each city's point, taken from the nearest grid cell."""
+    cities = read_table(spark, data_dir, "cities").select("cityName", "lat", "lon")
+    return fc.forecast_at_points(_messages(spark, data_dir), cities, run_folder(spark, "city-forecast")).select(*CITY_COLUMNS)
 
-    The nearest cell is searched among the distinct cells of all messages; values come from the
-    current messages at that cell.
-    """
-    all_cells = fc.explode_cells(messages).select("lat", "lon").distinct()
-    points = cities.select("cityName", "lat", "lon").distinct().withColumn(
-        "point_id", F.xxhash64("cityName", "lat", "lon")
-    )
-    nearest = fc.nearest_cells(points, all_cells)
-    targets = points.join(nearest, "point_id")
-    wanted = targets.select("cell_lat", "cell_lon").distinct()
-    cells = fc.explode_cells(fc.current_messages(messages)).join(
-        F.broadcast(wanted).withColumnRenamed("cell_lat", "lat").withColumnRenamed("cell_lon", "lon"),
-        ["lat", "lon"], "left_semi",
-    )
-    joined = cells.withColumnRenamed("lat", "cell_lat").withColumnRenamed("lon", "cell_lon").join(
-        targets, ["cell_lat", "cell_lon"]
-    )
-    key = ["cityName", "lat", "lon", "validTime", "validityDateTime"]
-    means = [F.max(F.when(F.col("shortName") == p, F.col("value"))).alias(p) for p in fc.PARAMETERS]
-    flags = [
-        F.coalesce(F.max(F.when(F.col("shortName") == p, F.col("masked"))), F.lit(False)).alias(f"{p}masked")
-        for p in fc.PARAMETERS
-    ]
-    return joined.groupBy(*key).agg(*means, *flags).select(*CITY_COLUMNS)
 
+def city_forecast_nearest_ties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast at cities midway between grid cells, with the cell that each is given."""
+    cities = read_table(spark, data_dir, "midway_cities").select("city_id", "cityName", "lat", "lon")
+    return fc.forecast_at_points(_messages(spark, data_dir), cities, run_folder(spark, "midway-cities"))
 
-def city_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forecast at each city's point, taken from the nearest grid cell."""
-    return city_forecast_table(_messages(spark, data_dir), read_table(spark, data_dir, "cities"))
+
+def daily_region_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily temperature range and day amounts of rain, snow, sunshine and radiation per region."""
+    return fc.daily_weather(regional_forecast_table(_messages(spark, data_dir), read_table(spark, data_dir, "regions")))
+
+
+def forecast_accuracy_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far regional forecasts stray from the later analysis, per parameter and lead time."""
+    long = regional_forecast_long_table(_messages(spark, data_dir), read_table(spark, data_dir, "regions"))
+    # Both sides of the comparison read the regional values; they are computed once.
+    return fc.accuracy_by_lead(write_and_reload(long, f"{run_folder(spark, 'accuracy')}/values"))
 
 
 POINT_COLUMNS = ["region", "strRegion", "geonameId", "Latitude", "Longitude", "validTime",
@@ -313,26 +303,56 @@ WHERE validityDateTime >= validTime AND validityDateTime <= validTime + INTERVAL
 GROUP BY region, strRegion, geonameId, Latitude, Longitude, validTime, validityDateTime
 """
 
-CITY_FORECAST_SQL = f"""
+_AT_POINTS = f"""
 WITH grid AS (
     SELECT DISTINCT lat, lon FROM ({_CELLS.format(source="forecast_messages")}) AS c
 ), points AS (
-    SELECT DISTINCT cityName, lat, lon FROM cities
+    SELECT row_number() OVER () AS row_id, * FROM {{points}}
 ), ranked AS (
-    SELECT p.cityName, p.lat, p.lon, g.lat AS cell_lat, g.lon AS cell_lon,
-           row_number() OVER (PARTITION BY p.cityName, p.lat, p.lon
+    SELECT p.*, g.lat AS cell_lat, g.lon AS cell_lon,
+           row_number() OVER (PARTITION BY row_id
                               ORDER BY sqrt(pow(g.lat - p.lat, 2) + pow(g.lon - p.lon, 2)), g.lat, g.lon) AS r
     FROM points p CROSS JOIN grid g
+), pairs AS (
+    SELECT DISTINCT validDateTime AS validTime, validityDateTime FROM forecast_messages
 ), current_cells AS (
     SELECT * FROM ({_CELLS.format(source="(" + _WINNERS + ")")}) AS c
 )
-SELECT n.cityName, n.lat, n.lon, c.validTime, c.validityDateTime,
+SELECT {{columns}}, t.validTime, t.validityDateTime,
        {", ".join(f"max(c.value) FILTER (WHERE c.shortName = '{p}') AS \"{p}\"" for p in fc.PARAMETERS)},
        {", ".join(f"coalesce(bool_or(c.masked) FILTER (WHERE c.shortName = '{p}'), false) AS \"{p}masked\""
                   for p in fc.PARAMETERS)}
-FROM ranked n JOIN current_cells c ON c.lat = n.cell_lat AND c.lon = n.cell_lon
+FROM ranked n CROSS JOIN pairs t LEFT JOIN current_cells c
+  ON c.lat = n.cell_lat AND c.lon = n.cell_lon AND c.validTime = t.validTime AND c.validityDateTime = t.validityDateTime
 WHERE n.r = 1
-GROUP BY n.cityName, n.lat, n.lon, c.validTime, c.validityDateTime
+GROUP BY row_id, {{columns}}, t.validTime, t.validityDateTime
+"""
+CITY_FORECAST_SQL = _AT_POINTS.format(points="cities", columns="n.cityName, n.lat, n.lon")
+CITY_FORECAST_NEAREST_TIES_SQL = _AT_POINTS.format(
+    points="midway_cities", columns="n.city_id, n.cityName, n.lat, n.lon, n.cell_lat, n.cell_lon"
+)
+
+DAILY_REGION_WEATHER_SQL = f"""
+WITH rows AS (SELECT *, CAST(validityDateTime AS DATE) AS day FROM ({REGIONAL_FORECAST_SQL}) AS wide)
+SELECT r.strRegion, r.validTime, r.day, count(*) AS steps,
+       min(r."2t") AS t_min, avg(r."2t") AS t_mean, max(r."2t") AS t_max,
+       {", ".join(f"any_value(b.{p} - a.{p}) AS {p}_day" for p in ("tp", "sf", "sund", "ssr"))}
+FROM rows r
+LEFT JOIN rows a ON a.strRegion = r.strRegion AND a.validTime = r.validTime AND a.validityDateTime = r.day
+LEFT JOIN rows b ON b.strRegion = r.strRegion AND b.validTime = r.validTime AND b.validityDateTime = r.day + 1
+GROUP BY r.strRegion, r.validTime, r.day
+"""
+
+FORECAST_ACCURACY_BY_LEAD_SQL = f"""
+WITH long AS ({REGIONAL_FORECAST_LONG_SQL})
+SELECT f.valueName AS shortName, CAST(date_diff('hour', f.validTime, f.validityDateTime) AS INTEGER) AS lead_hours,
+       count(*) AS pairs, avg(f.value - a.value) AS bias, avg(abs(f.value - a.value)) AS mae
+FROM long f JOIN long a
+  ON a.strRegion = f.strRegion AND a.valueName = f.valueName AND a.validTime = f.validityDateTime
+ AND a.validityDateTime = a.validTime
+WHERE f.validityDateTime > f.validTime AND f.value IS NOT NULL AND a.value IS NOT NULL
+  AND f.valueName NOT IN ('ptype', 'tp', 'sf', 'sund', 'ssr')
+GROUP BY ALL
 """
 
 REGION_MEANS_AT_CENTRE_SQL = f"""

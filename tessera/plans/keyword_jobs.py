@@ -15,7 +15,8 @@ The shared steps are:
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ from tessera.operators import keywords as kw
 from tessera.operators import matching
 from tessera.operators.embedding import DEFAULT_ALPHA, SIFEstimator, SIFModel
 from tessera.operators.vocabulary import merge_vocabulary
+from tessera.sinks.files import write_csv
+from tessera.sources.delimited import read_column
 
 COUNTRY = "DE"
 CATEGORIES_PER_KEYWORD = 3
@@ -146,11 +149,24 @@ ENRICHED_COLUMNS = kw.FACT_COLUMNS + ["keyword"] + [
 ]
 
 
-def categorize_and_enrich_facts(inputs: KeywordInputs, work: str) -> DataFrame:
-    """Enriched fact rows (file_name, the 19 fields, keyword, three categories with distances)."""
+def categorize_and_enrich_facts(inputs: KeywordInputs, work: str,
+                                step: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Enriched fact rows (file_name, line_no, the 19 fields, keyword, three categories with distances).
+
+    ``step``, if given, may rewrite the match table (keyword, category1..3 and their distances)
+    before it is joined to the fact rows.
+    """
     fitted = prepare(inputs, work)
-    wide = write_and_reload(wide_labels(top_categories(fitted)), f"{work}/matches")
-    return enrich(inputs.facts, wide).select("file_name", *ENRICHED_COLUMNS)
+    wide = wide_labels(top_categories(fitted))
+    wide = write_and_reload(step(wide) if step else wide, f"{work}/matches")
+    return enrich(inputs.facts, wide).select("file_name", "line_no", *ENRICHED_COLUMNS)
+
+
+def top_level_labels(matches: DataFrame) -> DataFrame:
+    """A step for the match table: each label becomes the top level of its category path."""
+    name = r"\[[^\[]*\]$"  # the id at a label's end
+    labels = [f"category{i}" for i in range(1, CATEGORIES_PER_KEYWORD + 1)]
+    return matches.withColumns({c: F.trim(F.split_part(F.regexp_replace(c, name, ""), F.lit("/"), F.lit(1))) for c in labels})
 
 
 # --- registered jobs -------------------------------------------------------------------------
@@ -167,10 +183,52 @@ def categorize_and_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     work = run_folder(spark, "categorize")
     enriched = categorize_and_enrich_facts(load_inputs(spark, data_dir), work)
     table = write_and_reload(enriched, f"{work}/enriched")
-    write_csv_per_file(table, f"{work}/csv")
+    write_csv_per_file(table.drop("line_no"), f"{work}/csv")
     return table.select(*ENRICHED_COLUMNS)
 
 
+def categorize_with_user_step(spark: SparkSession, data_dir: str) -> DataFrame:
+    """German fact rows with the top levels of their three nearest categories."""
+    enriched = categorize_and_enrich_facts(load_inputs(spark, data_dir), run_folder(spark, "top-levels"), top_level_labels)
+    return enriched.select(*ENRICHED_COLUMNS)
+
+
+def keyword_file_gate_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uploaded fact files that pass the row check, categorised and enriched.
+
+    Rejected files are kept apart whole and reach neither the embedder's corpus nor the output,
+    which is also published as headerless CSV per admitted file.
+    """
+    from tessera.sinks.files import write_csv_per_file
+
+    work = run_folder(spark, "gated-categorize")
+    uploads = read_table(spark, data_dir, "keyword_uploads")
+    admitted, rejected = kw.split_by_gate(uploads, write_and_reload(kw.gate_files(uploads), f"{work}/gate"))
+    rejected.write.parquet(f"{work}/rejected")
+    inputs = replace(load_inputs(spark, data_dir), facts=write_and_reload(admitted, f"{work}/admitted"))
+    table = write_and_reload(categorize_and_enrich_facts(inputs, work), f"{work}/enriched")
+    write_csv_per_file(table.drop("line_no"), f"{work}/csv")
+    return table
+
+
+def category_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Impressions, clicks, cost and conversions of German facts per day, nearest category and currency.
+
+    A line that was delivered more than once counts once.
+    """
+    inputs = load_inputs(spark, data_dir)
+    facts = inputs.facts.dropDuplicates(["file_name", "line_no"])
+    enriched = categorize_and_enrich_facts(replace(inputs, facts=facts), run_folder(spark, "daily-totals"))
+    return kw.daily_totals(enriched, "category1")
+
+
+def scan_csv_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored keywords exported as headed CSV files and read back by the column's name."""
+    path = f"{run_folder(spark, 'csv-column')}/csv"
+    write_csv(read_table(spark, data_dir, "stored_vocabulary").select("keyword"), path, header=True)
+    return read_column(spark, path, "keyword", multi_line=True)
+
+
 def top_categories_per_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three nearest categories for each distinct German keyword, long form."""
     fitted = prepare(load_inputs(spark, data_dir), run_folder(spark, "top-categories"))
@@ -453,3 +511,5 @@ SELECT word, 0.001 / (0.001 + count / n) AS weight FROM counts, total
 UNION ALL
 SELECT NULL AS word, 0.001 / (0.001 + 1.0 / (n + 1)) AS weight FROM total
 """
+
+SCAN_CSV_COLUMN_SQL = "SELECT keyword FROM stored_vocabulary"

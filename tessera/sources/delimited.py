@@ -82,56 +82,48 @@ def _field_count(raw: F.Column, sep: str) -> F.Column:
     return F.size(F.split(bare, re.escape(sep)))
 
 
-def _headed(spark: SparkSession, path: str, column: str, sep: str) -> tuple[DataFrame, int]:
-    """Data lines of headed CSV files: ``file_name``, the raw ``line`` and the parsed ``row``.
+def _headed(spark: SparkSession, path: str, column: str, sep: str, multi_line: bool) -> DataFrame:
+    """Data rows of headed CSV files: ``file_name``, the column's ``value`` and whether the row is ``short``.
 
-    Lines are read as text and parsed with ``from_csv``, so that the raw line is at hand to count
-    its fields. As in Spark's CSV reader, lines equal to the header line are headers and blank
-    lines are not rows. Quoted fields do not span lines.
+    Only a file's first line is its header, and blank lines are not rows. The reader hands over
+    the raw text of rows with too few or too many fields; where such a row has no value, its
+    fields are counted to tell an empty field from one that the row never reached.
     """
-    header = _csv(spark, sep, header=True).csv(path).columns
+    reader = _csv(spark, sep, header=True).option("multiLine", multi_line)
+    header = reader.csv(path).columns
     if column not in header:
         raise ValueError(f"no column {column!r} in the header of {path}")
-    header_line = spark.read.text(path).first()["value"]
-    ddl = ", ".join(f"`{c}` STRING" for c in header)
-    options = {"sep": sep, "quote": '"', "escape": '"', "nullValue": NEVER_NULL, "mode": "PERMISSIVE"}
-    lines = (
-        spark.read.text(path)
-        .select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
-        .filter((F.col("line") != header_line) & (F.trim("line") != ""))
-    )
-    return lines.withColumn("row", F.from_csv("line", ddl, options)), header.index(column)
-
-
-def _short(column_index: int, sep: str) -> F.Column:
-    """A line is short when it has no field at the column's index."""
-    return _field_count(F.col("line"), sep) <= column_index
+    raw = "_raw_" + "_".join(header)  # a name that no column has
+    schema = StructType([StructField(c, StringType()) for c in [*header, raw]])
+    rows = reader.options(columnNameOfCorruptRecord=raw, columnPruning=False).schema(schema).csv(path)
+    value, text = F.col(f"`{column}`"), F.col(f"`{raw}`")
+    short = value.isNull() & text.isNotNull() & (_field_count(text, sep) <= header.index(column))
+    return rows.select(F.col("_metadata.file_name").alias("file_name"), F.coalesce(value, F.lit("")).alias("value"), short.alias("short"))
 
 
 def read_column(spark: SparkSession, path: str, column: str, sep: str = ",",
-                errors: str = "raise") -> DataFrame:
+                errors: str = "raise", multi_line: bool = False) -> DataFrame:
     """One named column of headed CSV files, as text, keeping repeated values.
 
     A row too short to reach the column either stops the job (``errors='raise'``) or is left
     out (``errors='skip'``); :func:`short_row_counts` tells how many were left out. A field that
-    is present but empty is the empty string.
+    is present but empty is the empty string. With ``multi_line``, quoted fields may hold line
+    breaks; each file is then read by one task.
     """
     if errors not in ("raise", "skip"):
         raise ValueError("errors must be 'raise' or 'skip'")
-    df, index = _headed(spark, path, column, sep)
-    value = F.coalesce(F.col("row").getField(column), F.lit(""))
-    short = _short(index, sep)
+    rows = _headed(spark, path, column, sep, multi_line)
     if errors == "skip":
-        return df.filter(~short).select(value.alias(column))
-    checked = F.when(short, F.raise_error(F.lit(f"{SHORT_ROW_ERROR} {column!r}"))).otherwise(value)
-    return df.select(checked.alias(column))
+        return rows.filter(~F.col("short")).select(F.col("value").alias(column))
+    checked = F.when(F.col("short"), F.raise_error(F.lit(f"{SHORT_ROW_ERROR} {column!r}"))).otherwise(F.col("value"))
+    return rows.select(checked.alias(column))
 
 
-def short_row_counts(spark: SparkSession, path: str, column: str, sep: str = ",") -> DataFrame:
+def short_row_counts(spark: SparkSession, path: str, column: str, sep: str = ",",
+                     multi_line: bool = False) -> DataFrame:
     """Per file, data rows and rows too short to reach ``column``."""
-    df, index = _headed(spark, path, column, sep)
     return (
-        df.select("file_name", _short(index, sep).alias("short"))
+        _headed(spark, path, column, sep, multi_line)
         .groupBy("file_name")
         .agg(F.count(F.lit(1)).alias("rows"), F.count_if("short").alias("skipped_rows"))
     )
