@@ -26,13 +26,18 @@ WINDOW_WORDS = 5
 
 
 class RepeatLimits(NamedTuple):
-    """A text is rejected if it repeats more of itself than this."""
+    """A text is rejected if it repeats more of itself than this.
+
+    Only passages of passage_words words or more count. The shares were chosen on texts labelled good or
+    bad that pass the base rule: beyond them, the part of bad texts is almost three times that of all.
+    """
 
-    #: Share of its words inside repeated passages of passage_words words or more.
-    covered: float = 0.2
     passage_words: int = 8
-    #: Words in the longest repeated passage.
-    longest: int = 50
+    #: Share of the text's words inside repeated passages.
+    covered: float = 0.1
+    #: Length of the longest repeated passage as a share of the text's words. Occurrences that overlap, as in
+    #: the same few words over and over, reach this before they cover much.
+    longest: float = 0.05
 
 
 def rate_repetition(
@@ -136,6 +141,7 @@ def rate(texts: pa.Array, limits: RepeatLimits) -> dict[str, np.ndarray]:
     if len(filled):
         longest[filled] = np.maximum.reduceat(lengths, words.bounds[filled])
     failed = (n_words < 10) | (100 * in_windows > 20 * n_words)
+    too_long = (longest >= limits.passage_words) & (longest > limits.longest * n_words)
     return {
         "n_words": n_words,
         "word_chars": _sums(((data & 0xC0) != 0x80) & ~ta.SEPARATORS[data], offsets),
@@ -143,7 +149,7 @@ def rate(texts: pa.Array, limits: RepeatLimits) -> dict[str, np.ndarray]:
         "n_dup_lines": _repeated_lines(data, offsets, words),
         "n_repeat_words": in_windows,
         "base_failed": failed,
-        "kept": ~(failed | (in_passages > limits.covered * n_words) | (longest > limits.longest)),
+        "kept": ~(failed | (in_passages > limits.covered * n_words) | too_long),
         "covered_words": in_passages,
         "longest_repeat": longest,
     }
