@@ -1,8 +1,10 @@
 """Passages that documents share, found by hashing their lines phrase by phrase.
 
-Lines are cut into phrases at punctuation, normalised (letter case and white space don't count) and hashed. All
-documents' digests are grouped, and the occurrence with the least document id and place is kept.
-Phrases in a row that occur earlier elsewhere form a passage; long enough passages are removed.
+Lines are cut into phrases at punctuation, normalised (letter case and white space don't count) and hashed.
+A short phrase says little alone, so it is hashed together with the phrases after it, and once more with those
+before it; every word of a passage is then compared, wherever the passage begins. All documents' digests are
+grouped, and the occurrence with the least document id and place is kept. Phrases in a row that occur
+earlier form a passage; long enough passages are removed.
 """
 
 from __future__ import annotations
@@ -17,41 +19,51 @@ from pyspark.sql import functions as F
 from tessera.context import write_and_reload
 from tessera.llm import text_arrays as ta
 
-#: Phrases with fewer words are not compared; they go with the ones around them.
+#: Phrases with fewer words are compared together with their neighbours.
 PHRASE_WORDS = 4
-#: Words in compared phrases that a passage needs to be removed.
+#: Words that a passage needs to be removed.
 PASSAGE_WORDS = 25
 _PHRASE_ENDS = np.zeros(256, bool)
 _PHRASE_ENDS[[ord(c) for c in ".?,;:"]] = True
-_UNIT = "doc_id long, text_hash long, number int, start int, end int, n_words int, digest long"
+#: The same in scripts without spaces, as their three UTF-8 bytes in one number.
+_WIDE_PHRASE_ENDS = [int.from_bytes(c.encode(), "big") for c in "。、．？！，；："]
+_UNIT = "doc_id long, text_hash long, first int, last int, start int, end int, digest long"
 
 
 def repeated_passages(documents: DataFrame, folder: str) -> DataFrame:
     """One row for each passage to remove: doc_id, text_hash, start and end (code points, end exclusive),
-    n_words in compared phrases, kept_doc_id and kept_start of its first phrase's kept occurrence.
+    n_words, kept_doc_id and kept_start of the kept occurrence of its beginning.
 
     documents needs doc_id and text. text_hash tells rows with the same id apart. Rows that repeat
     id and text are one document. Null and empty texts, and rows without an id, have no passages.
+    In scripts without spaces each character is a word.
     """
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    phrases = write_and_reload(rows.mapInArrow(_phrases, _UNIT), f"{folder}/phrases")
-    first = phrases.groupBy("digest").agg(F.min(F.struct("doc_id", "text_hash", "number", "start")).alias("kept"), F.count("*").alias("n"))
-    first = first.where("n > 1").select("digest", "kept")
-    again = phrases.join(first, "digest").where(F.struct("doc_id", "text_hash", "number", "start") > F.col("kept")).distinct()
-    document = ["doc_id", "text_hash"]
-    in_order = F.row_number().over(Window.partitionBy(*document).orderBy("number"))
-    runs = again.withColumn("run", F.col("number") - in_order).groupBy(*document, "run")
-    passages = runs.agg(
+    units = write_and_reload(rows.mapInArrow(_units, _UNIT), f"{folder}/phrases")
+    kept = units.groupBy("digest").agg(F.min(F.struct("doc_id", "text_hash", "first", "last", "start")).alias("kept"), F.count("*").alias("n"))
+    kept = kept.where("n > 1").select("digest", "kept")
+    # Within a document, an occurrence that overlaps the kept one is part of it.
+    later = "(doc_id, text_hash) > (kept.doc_id, kept.text_hash) or (doc_id = kept.doc_id and text_hash = kept.text_hash and first > kept.last)"
+    again = units.join(kept, "digest").where(later).drop("digest").distinct()
+    passages = _in_runs(again).groupBy("doc_id", "text_hash", "run").agg(
         F.min("start").alias("start"),
         F.max("end").alias("end"),
-        F.sum("n_words").alias("n_words"),
-        F.min_by("kept", "number").alias("kept"),
+        (F.max("last") - F.min("first") + 1).cast("long").alias("n_words"),
+        F.min(F.struct("first", "kept")).alias("begin"),
     )
     return passages.where(F.col("n_words") >= PASSAGE_WORDS).select(
-        *document, "start", "end", "n_words", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.start").alias("kept_start")
+        "doc_id", "text_hash", "start", "end", "n_words", F.col("begin.kept.doc_id").alias("kept_doc_id"), F.col("begin.kept.start").alias("kept_start")
     )
 
 
+def _in_runs(units: DataFrame) -> DataFrame:
+    """Number each document's runs of units that touch or overlap, in the column run."""
+    in_order = Window.partitionBy("doc_id", "text_hash").orderBy("first", "last")
+    reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = units.withColumn("begins", F.coalesce(F.col("first") > reached + 1, F.lit(True)).cast("int"))
+    return begins.withColumn("run", F.sum("begins").over(in_order.rowsBetween(Window.unboundedPreceding, 0))).drop("begins")
+
+
 def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
     """The documents with those passages cut out of text; all rows and other columns stay."""
     spans = passages.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
@@ -86,23 +98,65 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield run.set_column(at, run.schema.field(at), pa.array(texts, run.schema.field(at).type)).drop_columns(["_spans"])
 
 
-def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _words(data: np.ndarray, offsets: np.ndarray) -> ta.Words:
+    """Words as elsewhere, but cut after commas and semicolons, and around each character of a script without spaces."""
+    words = ta.words(data, offsets)
+    cuts = np.flatnonzero((data == ord(",")) | (data == ord(";"))) + 1
+    lead = np.flatnonzero(data >= 0xE0)
+    lead = lead[lead + 2 < len(data)]
+    if len(lead):
+        two = data[lead].astype(np.int32) << 8 | data[lead + 1]
+        # Thai and Lao, Burmese, Khmer, Chinese and Japanese, wide forms, rare Chinese characters
+        spaceless = np.zeros(len(lead), bool)
+        for low, high in ((0xE0B8, 0xE0BB), (0xE180, 0xE182), (0xE19E, 0xE19F), (0xE380, 0xE9BF), (0xEFBC, 0xEFBD), (0xF0A0, 0xF0B3)):
+            spaceless |= (two >= low) & (two <= high)
+        lead = lead[spaceless]
+        cuts = np.concatenate((cuts, lead, lead + 3 + (data[lead] >= 0xF0)))
+    if not len(cuts) or not len(words.starts):
+        return words
+    owners = np.searchsorted(words.starts, cuts, "right") - 1
+    starts = np.union1d(words.starts, cuts[(owners >= 0) & (cuts < words.ends[owners])])
+    ends = np.minimum(np.append(starts[1:], len(data)), words.ends[np.searchsorted(words.starts, starts, "right") - 1])
+    return ta.Words(starts, ends, np.searchsorted(starts, offsets))
+
+
+def _phrase_stops(data: np.ndarray, words: ta.Words, lines: np.ndarray) -> np.ndarray:
+    """Numbers of the words that follow a phrase's last one."""
+    ends = _PHRASE_ENDS[data[words.ends - 1]]
+    wide = np.flatnonzero((words.ends - words.starts == 3) & (data[words.starts] >= 0xE3))
+    at = words.starts[wide]
+    ends[wide] |= np.isin(data[at].astype(np.int32) << 16 | data[at + 1].astype(np.int32) << 8 | data[at + 2], _WIDE_PHRASE_ENDS)
+    ends[:-1] |= lines[1:] != lines[:-1]
+    ends[words.bounds[1:][np.diff(words.bounds) > 0] - 1] = True
+    return np.flatnonzero(ends) + 1
+
+
+def _compared(starts: np.ndarray, stops: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First word and stop of each unit: a phrase, or a short one with as many neighbours as it needs."""
+    texts = np.searchsorted(bounds, starts, "right")
+    ahead = np.searchsorted(stops, starts + PHRASE_WORDS)
+    whole = np.flatnonzero(ahead < len(stops))
+    whole = whole[stops[ahead[whole]] <= bounds[texts[whole]]]
+    short = np.flatnonzero(stops - starts < PHRASE_WORDS)
+    behind = np.searchsorted(starts, stops[short] - PHRASE_WORDS, "right") - 1
+    inside = (behind >= 0) & (starts[behind] >= bounds[texts[short] - 1])
+    pairs = np.concatenate((starts[whole], starts[behind[inside]])), np.concatenate((stops[ahead[whole]], stops[short[inside]]))
+    both = np.unique(pairs[0].astype(np.int64) << 32 | pairs[1])
+    return both >> 32, both & 0xFFFFFFFF
+
+
+def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for run in ta.runs(batch, "text"):
             data, offsets = ta.utf8(run.column("text"))
-            words = ta.words(data, offsets)
+            words = _words(data, offsets)
             if not len(words.starts):
                 continue
-            lowered = ta.ASCII_LOWER[data]
-            hashes = ta.span_hashes(lowered, words.starts, words.ends)
+            hashes = ta.span_hashes(ta.ASCII_LOWER[data], words.starts, words.ends)
             lines = np.concatenate(([0], np.cumsum(data == ord("\n"))))[words.starts]
-            ends = _PHRASE_ENDS[data[words.ends - 1]]
-            ends[:-1] |= lines[1:] != lines[:-1]
-            ends[words.bounds[1:][np.diff(words.bounds) > 0] - 1] = True
-            stops = np.flatnonzero(ends) + 1
-            starts = np.concatenate(([0], stops[:-1]))
-            compared = stops - starts >= PHRASE_WORDS
-            starts, stops = starts[compared], stops[compared]
+            phrases = _phrase_stops(data, words, lines)
+            starts, stops = _compared(np.concatenate(([0], phrases[:-1])), phrases, words.bounds)
+            digests = ta.span_hashes(hashes, starts, stops)
             owners = np.searchsorted(words.bounds, starts, "right") - 1
             points = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))
             origin = points[offsets[owners]]
@@ -110,11 +164,11 @@ def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [
                     run.column("doc_id").take(pa.array(owners)),
                     pa.array(_hashes(data, offsets)[owners]),
-                    pa.array((np.arange(len(owners)) - np.searchsorted(owners, owners)).astype(np.int32)),
+                    pa.array((starts - words.bounds[owners]).astype(np.int32)),
+                    pa.array((stops - 1 - words.bounds[owners]).astype(np.int32)),
                     pa.array((points[words.starts[starts]] - origin).astype(np.int32)),
                     pa.array((points[words.ends[stops - 1]] - origin).astype(np.int32)),
-                    pa.array((stops - starts).astype(np.int32)),
-                    pa.array(ta.span_hashes(hashes, starts, stops).view(np.int64)),
+                    pa.array(digests.view(np.int64)),
                 ],
-                ["doc_id", "text_hash", "number", "start", "end", "n_words", "digest"],
+                ["doc_id", "text_hash", "first", "last", "start", "end", "digest"],
             )
