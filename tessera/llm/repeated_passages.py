@@ -4,7 +4,8 @@ Lines are cut into phrases at punctuation, normalised (letter case and white spa
 A short phrase says little alone, so it is hashed together with the phrases after it, and once more with those
 before it; every word of a passage is then compared, wherever the passage begins. All documents' digests are
 grouped, and the occurrence with the least document id and place is kept. Phrases in a row that occur
-earlier form a passage; long enough passages are removed.
+earlier form a passage; long enough passages are removed. Whole lines are hashed too, and a line that
+occurs earlier as a line is removed on its own, unless it has very few words.
 """
 
 from __future__ import annotations
@@ -21,13 +22,14 @@ from tessera.llm import text_arrays as ta
 
 #: Phrases with fewer words are compared together with their neighbours.
 PHRASE_WORDS = 4
-#: Words that a passage needs to be removed.
+#: Words that a passage needs to be removed, and those that a whole line needs.
 PASSAGE_WORDS = 25
+LINE_WORDS = 4
 _PHRASE_ENDS = np.zeros(256, bool)
 _PHRASE_ENDS[[ord(c) for c in ".?,;:"]] = True
 #: The same in scripts without spaces, as their three UTF-8 bytes in one number.
 _WIDE_PHRASE_ENDS = [int.from_bytes(c.encode(), "big") for c in "。、．？！，；："]
-_UNIT = "doc_id long, text_hash long, first int, last int, start int, end int, digest long"
+_UNIT = "doc_id long, text_hash long, first int, last int, start int, end int, digest long, is_line boolean"
 
 
 def repeated_passages(documents: DataFrame, folder: str) -> DataFrame:
@@ -45,13 +47,16 @@ def repeated_passages(documents: DataFrame, folder: str) -> DataFrame:
     # Within a document, an occurrence that overlaps the kept one is part of it.
     later = "(doc_id, text_hash) > (kept.doc_id, kept.text_hash) or (doc_id = kept.doc_id and text_hash = kept.text_hash and first > kept.last)"
     again = units.join(kept, "digest").where(later).drop("digest").distinct()
-    passages = _in_runs(again).groupBy("doc_id", "text_hash", "run").agg(
+    run = Window.partitionBy("doc_id", "text_hash", "run")
+    long_enough = F.max("last").over(run) - F.min("first").over(run) + 1 >= PASSAGE_WORDS
+    removed = _in_runs(again).withColumn("removed", F.col("is_line") | long_enough).where("removed").drop("run", "removed")
+    passages = _in_runs(removed).groupBy("doc_id", "text_hash", "run").agg(
         F.min("start").alias("start"),
         F.max("end").alias("end"),
         (F.max("last") - F.min("first") + 1).cast("long").alias("n_words"),
         F.min(F.struct("first", "kept")).alias("begin"),
     )
-    return passages.where(F.col("n_words") >= PASSAGE_WORDS).select(
+    return passages.select(
         "doc_id", "text_hash", "start", "end", "n_words", F.col("begin.kept.doc_id").alias("kept_doc_id"), F.col("begin.kept.start").alias("kept_start")
     )
 
@@ -145,6 +150,13 @@ def _compared(starts: np.ndarray, stops: np.ndarray, bounds: np.ndarray) -> tupl
     return both >> 32, both & 0xFFFFFFFF
 
 
+def _whole_lines(lines: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First word and stop of each line that has enough words, given each word's line."""
+    cuts = np.unique(np.concatenate((np.flatnonzero(lines[1:] != lines[:-1]) + 1, bounds)))
+    enough = np.diff(cuts) >= LINE_WORDS
+    return cuts[:-1][enough], cuts[1:][enough]
+
+
 def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for run in ta.runs(batch, "text"):
@@ -157,6 +169,11 @@ def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             phrases = _phrase_stops(data, words, lines)
             starts, stops = _compared(np.concatenate(([0], phrases[:-1])), phrases, words.bounds)
             digests = ta.span_hashes(hashes, starts, stops)
+            line_starts, line_stops = _whole_lines(lines, words.bounds)
+            is_line = np.arange(len(starts) + len(line_starts)) >= len(starts)
+            # A line is compared with lines only.
+            digests = np.concatenate((digests, ta.mix(ta.span_hashes(hashes, line_starts, line_stops) + np.uint64(1))))
+            starts, stops = np.concatenate((starts, line_starts)), np.concatenate((stops, line_stops))
             owners = np.searchsorted(words.bounds, starts, "right") - 1
             points = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))
             origin = points[offsets[owners]]
@@ -169,6 +186,7 @@ def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.array((points[words.starts[starts]] - origin).astype(np.int32)),
                     pa.array((points[words.ends[stops - 1]] - origin).astype(np.int32)),
                     pa.array(digests.view(np.int64)),
+                    pa.array(is_line),
                 ],
-                ["doc_id", "text_hash", "first", "last", "start", "end", "digest"],
+                ["doc_id", "text_hash", "first", "last", "start", "end", "digest", "is_line"],
             )
