@@ -4,7 +4,7 @@ Known forms are assignments to names such as password, access keys, and long hex
 Beyond them, every long unbroken string goes through a battery of tests over the alphabet of its
 inferred encoding: chi-squared uniformity, runs about the middle, and serial correlation. A
 string counts as a secret if no test tells it from random text, and if ordinary text would
-hardly look so uniform at that length. The latter probabilities are controlled per document for
+hardly look so uniform, with letters and digits so mixed, at that length. The latter probabilities are controlled per document for
 false discoveries (Benjamini and Hochberg), so a text with many long strings isn't flagged by chance.
 """
 
@@ -47,9 +47,17 @@ ENCODINGS = (
     Encoding(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 0.066),
     Encoding(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", 0.06),
     Encoding(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_", 0.06),
+    Encoding(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", 0.064),
+    Encoding(b"abcdefghijklmnopqrstuvwxyz0123456789", 0.064),
+    Encoding(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", 0.06),
 )
 
 
+#: Chance that ordinary text goes on with a digit after a letter, or with a letter after a digit.
+SWITCHES = 0.1
+_SWITCH = re.compile(rb"(?<=[0-9])(?=[A-Za-z])|(?<=[A-Za-z])(?=[0-9])")
+
+
 class Battery(NamedTuple):
     """Levels of the tests."""
 
@@ -60,13 +68,13 @@ class Battery(NamedTuple):
 
 
 def randomness(value: bytes) -> tuple[float, float]:
-    """(chance that random text looks at most as random, chance that ordinary text looks as uniform).
+    """(chance that random text looks at most as random, chance that ordinary text looks as uniform and mixed).
 
-    The encoding is the first whose alphabet holds the value and that has both letters and digits
-    in it; a value without both, such as a word or a number, is ordinary: (0, 1).
+    The encoding is the one with the smallest alphabet that holds the value. A value needs both letters
+    and digits; one without both, such as a word or a number, is ordinary: (0, 1).
     """
     value = value.rstrip(b"=")
-    encoding = next((e for e in ENCODINGS if not value.translate(None, e.alphabet)), None)
+    encoding = min((e for e in ENCODINGS if not value.translate(None, e.alphabet)), key=lambda e: len(e.alphabet), default=None)
     if encoding is None or not re.search(rb"[0-9]", value) or not re.search(rb"[A-Za-z]", value):
         return 0.0, 1.0
     k, n = len(encoding.alphabet), len(value)
@@ -93,7 +101,16 @@ def randomness(value: bytes) -> tuple[float, float]:
     # In ordinary text the statistic grows with the length, which makes long strings easy to tell.
     excess = (n - 1) * (k * encoding.repeats - 1)
     ordinary = 0.5 * math.erfc((k - 1 + excess - uniformity) / math.sqrt(2 * (2 * (k - 1) + 4 * excess)))
-    return random, ordinary
+    # Short strings are too short for the uniformity alone, so it is joined with the switches (Fisher's method).
+    both = max(ordinary * _at_least(len(_SWITCH.findall(value)), n - 1), 1e-300)
+    return random, both * (1 - math.log(both))
+
+
+def _at_least(switches: int, places: int) -> float:
+    """Chance of so many switches or more in ordinary text (binomial, by its normal limit in very long strings)."""
+    if places > 1000:
+        return 0.5 * math.erfc((switches - places * SWITCHES) / math.sqrt(2 * places * SWITCHES * (1 - SWITCHES)))
+    return sum(math.comb(places, i) * SWITCHES**i * (1 - SWITCHES) ** (places - i) for i in range(switches, places + 1))
 
 
 def discoveries(chances: list[float], share: float) -> int:
