@@ -17,6 +17,7 @@ from tessera.llm.packing import pack_documents
 from tessera.llm.page_text import extract_main_text
 from tessera.llm.repeated_passages import repeated_passages
 from tessera.llm.repetition import rate_repetition
+from tessera.llm.search import build_index, search
 from tessera.llm.secrets import secret_digests
 from tessera.llm.token_counts import count_tokens
 from tessera.llm.toxicity import score_documents, train_on
@@ -73,3 +74,9 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
     """Training sequences of 1 to 2048 tokens, each within one document."""
     return pack_documents(read_table(spark, tables, "documents"), tokenizer_file("byte_bpe_50k.json"), with_ids=False)
+
+
+def benchmark_matches(spark: SparkSession, tables: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    index = build_index(read_table(spark, tables, "documents"), run_folder(spark, "search"))
+    return search(index, read_table(spark, tables, "benchmark"))

@@ -58,9 +58,9 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> Words:
+def words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = SEPARATORS) -> Words:
     """Maximal runs of bytes other than separators, never across two texts."""
-    inside = ~SEPARATORS[data]
+    inside = ~separators[data]
     before = np.concatenate(([False], inside[:-1]))[: len(data)]
     after = np.concatenate((inside[1:], [False]))[: len(data)]
     filled = np.flatnonzero(np.diff(offsets))
