@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.context import size_limit
+from tessera.context import size_limit, write_and_reload
 from tessera.functions.text import tokenize
 
 DEFAULT_ALPHA = 1e-3
@@ -230,6 +230,39 @@ class SIFModel:
         return cls(counts, meta["total"], meta["alpha"], comps, vectors, meta["dim"])
 
 
+SAVED_SCHEMA = "word_frequencies map<string, bigint>, principal_components array<array<double>>"
+
+
+def save_as_json(model: SIFModel, path: str) -> None:
+    """Write a model as one JSON object: word_frequencies, a map from word to count, and principal_components.
+
+    Each word has a line of its own, so that one task can write any number of them.
+    """
+    counts = model.counts.select("word", "count")
+    first = counts.agg(F.min("word")).first()[0]
+    entry = F.expr("substring(to_json(map(word, count)), 2)")  # "word":count}
+    entry = F.concat(F.when(F.col("word") == first, "").otherwise(","), F.substring(entry, 1, F.length(entry) - 1))
+    ends = [(0, '{"word_frequencies":{'), (2, f'}},"principal_components":{json.dumps(model.components.tolist())}}}')]
+    lines = counts.select(F.lit(1).alias("part"), "word", entry.alias("value")).union(
+        model.counts.sparkSession.createDataFrame(ends, "part int, value string").select("part", F.lit(""), "value")
+    )
+    lines.repartition(1).sortWithinPartitions("part", "word").select("value").write.mode("errorifexists").text(path)
+
+
+def load_from_json(spark: SparkSession, path: str, vectors: DataFrame, work: str, alpha: float = DEFAULT_ALPHA) -> SIFModel:
+    """Restore a model from a JSON object as :func:`save_as_json` describes it, in any layout of lines.
+
+    Word vectors are supplied again, and the corpus size is the sum of the counts. The counts are kept under ``work``.
+    """
+    saved = spark.read.text(path, wholetext=True).select(F.from_json("value", SAVED_SCHEMA).alias("saved"))
+    counts = saved.select(F.explode("saved.word_frequencies").alias("word", "count"))
+    counts = write_and_reload(counts, f"{work}/restored_counts")
+    total = counts.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
+    dim = _vector_dim(vectors)
+    components = np.asarray(saved.select("saved.principal_components").first()[0], dtype=np.float64).reshape(-1, dim)
+    return SIFModel(counts, int(total), alpha, components, vectors, dim)
+
+
 def _list_column(x: np.ndarray, dim: int) -> pa.ListArray:
     offsets = pa.array(np.arange(0, len(x) * dim + 1, dim, dtype=np.int32))
     return pa.ListArray.from_arrays(offsets, pa.array(x.ravel(), type=pa.float64()))
@@ -330,16 +363,6 @@ def project_out(df: DataFrame, key: str, column: str, components: np.ndarray, ou
     return src.mapInArrow(run, f"{key} {ktype}, {out} array<double>")
 
 
-def remove_components_column(v: F.Column, components: np.ndarray) -> F.Column:
-    """``v`` minus its projection on each component (literal arrays); null stays null."""
-    out = v
-    for comp in components:
-        u = F.array(*[F.lit(float(x)) for x in comp])
-        d = F.aggregate(F.zip_with(out, u, lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x)
-        out = F.zip_with(out, u, lambda a, b: a - d * b)
-    return out
-
-
 class SIFEstimator:
     """Fits a :class:`SIFModel` on a corpus of phrases.
 

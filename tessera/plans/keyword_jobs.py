@@ -25,7 +25,7 @@ from tessera.context import read_table, run_folder, size_limit, write_and_reload
 from tessera.functions.text import category_label, clean_category
 from tessera.operators import keywords as kw
 from tessera.operators import matching
-from tessera.operators.embedding import DEFAULT_ALPHA, SIFEstimator, SIFModel
+from tessera.operators.embedding import DEFAULT_ALPHA, SIFEstimator, SIFModel, load_from_json, save_as_json
 from tessera.operators.vocabulary import merge_vocabulary
 from tessera.sinks.files import write_csv
 from tessera.sources.delimited import read_column
@@ -166,7 +166,7 @@ def top_level_labels(matches: DataFrame) -> DataFrame:
     """A step for the match table: each label becomes the top level of its category path."""
     name = r"\[[^\[]*\]$"  # the id at a label's end
     labels = [f"category{i}" for i in range(1, CATEGORIES_PER_KEYWORD + 1)]
-    return matches.withColumns({c: F.trim(F.split_part(F.regexp_replace(c, name, ""), F.lit("/"), F.lit(1))) for c in labels})
+    return matches.withColumns({c: F.regexp_replace(F.split_part(F.regexp_replace(c, name, ""), F.lit("/"), F.lit(1)), r"^\s+|\s+$", "") for c in labels})
 
 
 # --- registered jobs -------------------------------------------------------------------------
@@ -406,6 +406,22 @@ def keyword_neighbours(spark: SparkSession, data_dir: str, k: int = 20,
     return matching.nearest_neighbours(units, "keyword", "unit", k, method=method)
 
 
+def categorize_with(model: SIFModel, facts: DataFrame, taxonomy: DataFrame, work: str) -> DataFrame:
+    """The three nearest categories of each distinct keyword in the country's fact rows, by a model fitted elsewhere."""
+    keywords = write_and_reload(kw.distinct_keywords(facts, COUNTRY), f"{work}/corpus")
+    units = write_and_reload(matching_units(model, keywords), f"{work}/keyword_units")
+    categories = write_and_reload(category_units(model, taxonomy), f"{work}/category_units")
+    return top_categories(FittedKeywords(keywords, model, units, categories))
+
+
+def categorize_with_saved_embedder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categorise German keywords by an embedder that was fitted on the stored vocabulary and saved as JSON."""
+    inputs, work = load_inputs(spark, data_dir), run_folder(spark, "saved-embedder")
+    stored = kw.drop_empty_keywords(read_table(spark, data_dir, "stored_vocabulary").select("keyword")).distinct()
+    save_as_json(fit_embedder(write_and_reload(stored, f"{work}/stored"), inputs.vectors, f"{work}/fitted"), f"{work}/embedder.json")
+    return categorize_with(load_from_json(spark, f"{work}/embedder.json", inputs.vectors, work), inputs.facts, inputs.taxonomy, work)
+
+
 def attach_category_ids_last_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve each repeated category name to the id of its last row in the taxonomy file.
 

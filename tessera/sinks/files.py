@@ -56,8 +56,3 @@ def write_jsonl(df: DataFrame, path: str, ignore_null_fields: bool = True,
         .option("timestampFormat", timestamp_format)
         .json(path)
     )
-
-
-def iso_z(c: str) -> F.Column:
-    """Format a timestamp as ``2018-05-14T00:00:00Z``."""
-    return F.date_format(F.col(c), ISO_Z)

@@ -10,6 +10,7 @@ filters reach the reader as usual. Nothing is read on the driver.
 
 from __future__ import annotations
 
+import csv
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -129,6 +130,32 @@ def short_row_counts(spark: SparkSession, path: str, column: str, sep: str = ","
     )
 
 
+def read_named_columns(spark: SparkSession, path: str, columns: list[str], sep: str = ",") -> DataFrame:
+    """Named columns of headed CSV files as text, each found by the header of its own file.
+
+    The files may order their columns differently and have others besides; a file that lacks a column has nulls
+    there. Empty fields are null. Only a file's first line is its header, and quoted fields may not span lines.
+    Finding the headers reads the first block of each file once more.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("place")
+    )
+    headers = lines.filter("block = 0").groupBy("file").agg(F.min_by("value", "place").alias("header"))
+    layouts = {r.header: next(csv.reader([r.header.rstrip("\r")], delimiter=sep), []) for r in headers.select("header").distinct().collect()}
+    fields = [f"field{i}" for i in range(max(map(len, layouts.values()), default=0) or 1)]
+    rows = _csv(spark, sep, header=True).option("lineSep", "\n").schema(StructType([StructField(f, StringType()) for f in fields])).csv(path)
+    rows = rows.select("*", F.col("_metadata.file_path").alias("file")).join(headers, "file")
+
+    def found(column: str) -> F.Column:
+        value = F.lit(None).cast("string")
+        for header, names in layouts.items():
+            if column in names:
+                value = F.when(F.col("header") == header, F.nullif(F.col(fields[names.index(column)]), F.lit(""))).otherwise(value)
+        return value.alias(column)
+
+    return rows.select(*map(found, columns))
+
+
 def read_table_csv(spark: SparkSession, path: str, sep: str = ",",
                    sampling_ratio: float = 1.0) -> DataFrame:
     """A headed CSV table with inferred column types.
