@@ -78,5 +78,5 @@ def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
 
 def benchmark_matches(spark: SparkSession, tables: str) -> DataFrame:
     """The 50 documents that match each benchmark item best."""
-    index = build_index(read_table(spark, tables, "documents"), run_folder(spark, "search"))
-    return search(index, read_table(spark, tables, "benchmark"))
+    items = read_table(spark, tables, "benchmark")
+    return search(build_index(read_table(spark, tables, "documents"), run_folder(spark, "search"), items), items)

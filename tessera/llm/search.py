@@ -25,16 +25,22 @@ from tessera.context import write_and_reload
 from tessera.llm import text_arrays as ta
 
 #: Documents and postings of one row of the index; a stratum fills as many rows as it needs.
-STRATUM_DOCUMENTS, STRATUM_POSTINGS = 1024, 1 << 18
+STRATUM_DOCUMENTS, STRATUM_POSTINGS = 1024, 1 << 16
+#: Different terms that an index for given items is cut down to; their hashes go to every task.
+FEW_TERMS = 1 << 20
 #: Items, and terms of items, that are searched for at once.
 BLOCK_ITEMS, BLOCK_TERMS = 4096, 1 << 17
+#: Terms whose postings are added up in one go, which bounds a task's memory.
+TERMS_AT_ONCE = 1024
 
 #: Terms are runs of ASCII letters and digits and of all characters beyond ASCII.
 _OUTSIDE_TERMS = np.ones(256, bool)
 _OUTSIDE_TERMS[[*b"0123456789", *range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1), *range(128, 256)]] = False
 
-_COUNTED = "id long, n long, terms array<long>, frequencies array<int>"
-_INDEX = "normaliser long, doc_ids array<long>, terms array<long>, frequencies array<int>, ends array<int>, members array<int>"
+_COUNTED = "id long, n long, terms binary, frequencies binary"
+_INDEX = "normaliser long, documents int, doc_ids binary, terms binary, frequencies binary, ends binary, members binary"
+#: Numbers are packed as binary values.
+_KINDS = {"doc_ids": np.int64, "terms": np.int64, "frequencies": np.int32, "ends": np.int32, "members": np.uint16}
 
 
 class Wanted(NamedTuple):
@@ -46,16 +52,25 @@ class Wanted(NamedTuple):
     weights: np.ndarray
 
 
-def build_index(documents: DataFrame, folder: str, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def build_index(
+    documents: DataFrame, folder: str, items: DataFrame | None = None, *, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
     """Index every document that has a term; the result can be written and searched again.
 
+    With items (item_id, text), the index has postings for their terms only, unless there are more than FEW_TERMS.
+    It ranks these items as a whole index would, and is several times smaller.
+
     Each row holds up to STRATUM_DOCUMENTS documents of one normaliser. (terms[i], frequencies[i]) is a group of
     postings; its documents are doc_ids[m] for m in members[ends[i - 1] : ends[i]]. Null and empty texts have no
     terms. Rows without an id are left out. Rows that repeat an id are documents of their own. Intermediate tables
     go to folder, which all executors must share.
     """
     rows = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("id is not null")
-    counted = write_and_reload(rows.mapInArrow(_count_terms, _COUNTED), f"{folder}/counted")
+    known = None
+    if items is not None:
+        found = _item_terms(items, "item_id", "text").select("term").distinct().limit(FEW_TERMS + 1).toPandas()
+        known = np.sort(found["term"].to_numpy(np.int64)) if len(found) <= FEW_TERMS else None
+    counted = write_and_reload(rows.mapInArrow(partial(_count_terms, known=known), _COUNTED), f"{folder}/counted")
     total = counted.agg(F.count("*").alias("documents"), F.coalesce(F.sum("n"), F.lit(1)).alias("terms")).first()
     share = f"cast(50 * n as decimal(18, 0)) * cast({total.documents} as decimal(18, 0)) div {total.terms}"
     strata = counted.select("id", F.expr(f"50 + {share}").alias("normaliser"), "terms", "frequencies")
@@ -70,9 +85,8 @@ def search(index: DataFrame, items: DataFrame, *, best: int = 50, id_column: str
     Equal scores are ranked by document id. Rows that repeat an item's id are one item with the terms of all of
     them. Items without an id or without a term in any document get no row.
     """
-    rows = items.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("id is not null")
-    terms = rows.mapInArrow(_count_terms, _COUNTED).select("id", F.explode("terms").alias("term")).distinct().persist()
-    documents = index.agg(F.coalesce(F.sum(F.size("doc_ids")), F.lit(0))).first()[0]
+    terms = _item_terms(items, id_column, text_column).persist()
+    documents = index.agg(F.coalesce(F.sum("documents"), F.lit(0))).first()[0]
     size = terms.agg(F.count("*").alias("terms"), F.count_distinct("id").alias("items")).first()
     blocks = max(1, -(-size.terms // BLOCK_TERMS), -(-size["items"] // BLOCK_ITEMS))
     found = []
@@ -88,6 +102,11 @@ def search(index: DataFrame, items: DataFrame, *, best: int = 50, id_column: str
     return everything.select(F.col("item_id").alias(id_column), "rank", "doc_id", "score")
 
 
+def _item_terms(items: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    rows = items.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("id is not null")
+    return rows.mapInArrow(_terms, "id long, term long").distinct()
+
+
 def _search_block(index: DataFrame, ids: np.ndarray, terms: np.ndarray, documents: int, best: int) -> DataFrame:
     distinct, places = np.unique(terms, return_inverse=True)
     counts = index.select("terms", "ends").mapInArrow(partial(_holders, wanted=distinct), "term int, holders long")
@@ -98,12 +117,11 @@ def _search_block(index: DataFrame, ids: np.ndarray, terms: np.ndarray, document
     return index.mapInArrow(partial(_best, wanted=wanted, best=best), "item_id long, doc_id long, score long")
 
 
-def _lists(values: np.ndarray, offsets: np.ndarray, kind: np.dtype) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(values.astype(kind)))
-
+def _count_terms(batches: Iterator[pa.RecordBatch], known: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+    """The rows that have a term: their number of terms, and how often each different one occurs.
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows that have a term, with their number of terms and how often each different one occurs."""
+    If known is given, a sorted array, only its terms are listed.
+    """
     for batch in batches:
         for run in ta.runs(batch, "text"):
             data, offsets = ta.utf8(run.column("text"))
@@ -112,6 +130,9 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lengths = np.diff(words.bounds)
             hashes = ta.span_hashes(data, words.starts, words.ends).view(np.int64)
             owners = np.repeat(np.arange(run.num_rows), lengths)
+            if known is not None:
+                listed = np.append(known, 0)[np.searchsorted(known, hashes)] == hashes
+                hashes, owners = hashes[listed], owners[listed]
             order = np.lexsort((hashes, owners))
             hashes, owners = hashes[order], owners[order]
             first = np.ones(len(order), bool)
@@ -123,17 +144,18 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [
                     run.column("id").take(pa.array(filled)),
                     pa.array(lengths[filled]),
-                    _lists(hashes[at], bounds, np.int64),
-                    _lists(np.diff(np.append(at, len(order))), bounds, np.int32),
+                    ta.packed(hashes[at], bounds),
+                    ta.packed(np.diff(np.append(at, len(order))).astype(np.int32), bounds),
                 ],
                 ["id", "n", "terms", "frequencies"],
             )
 
 
-def _numbers(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """The values of all lists on end, and each list's offset with one more at the end."""
-    offsets = lists.offsets.to_numpy()
-    return lists.values.to_numpy()[offsets[0] : offsets[-1]], offsets - offsets[0]
+def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _count_terms(batches):
+        terms, bounds = ta.unpacked(batch.column("terms"), np.int64)
+        owners = np.repeat(np.arange(batch.num_rows), np.diff(bounds))
+        yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(owners)), pa.array(terms)], ["id", "term"])
 
 
 def _postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,8 +163,8 @@ def _postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         normalisers = batch.column("normaliser").to_numpy()
         ids = batch.column("id").to_numpy()
-        terms, bounds = _numbers(batch.column("terms"))
-        frequencies, _ = _numbers(batch.column("frequencies"))
+        terms, bounds = ta.unpacked(batch.column("terms"), np.int64)
+        frequencies, _ = ta.unpacked(batch.column("frequencies"), np.int32)
         start = 0
         while start < len(ids):
             stop = int(np.searchsorted(normalisers, normalisers[start], "right"))
@@ -155,10 +177,10 @@ def _postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             last = np.ones(len(order), bool)
             last[:-1] = (term[1:] != term[:-1]) | (frequency[1:] != frequency[:-1])
             ends = np.flatnonzero(last) + 1
-            columns = [(ids[start:stop], np.int64), (term[last], np.int64), (frequency[last], np.int32), (ends, np.int32), (members[order], np.int32)]
+            columns = zip((ids[start:stop], term[last], frequency[last], ends, members[order]), _KINDS.values(), strict=True)
+            packed = [ta.packed(values.astype(kind), np.array([0, len(values)])) for values, kind in columns]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(normalisers[start : start + 1]), *(_lists(v, np.array([0, len(v)]), kind) for v, kind in columns)],
-                ["normaliser", "doc_ids", "terms", "frequencies", "ends", "members"],
+                [pa.array(normalisers[start : start + 1]), pa.array([stop - start], pa.int32()), *packed], ["normaliser", "documents", *_KINDS]
             )
             start = stop
 
@@ -168,7 +190,7 @@ def _holders(batches: Iterator[pa.RecordBatch], wanted: np.ndarray) -> Iterator[
     holders = np.zeros(len(wanted), np.int64)
     for batch in batches:
         for row in range(batch.num_rows):
-            terms, ends = (batch.column(c)[row].values.to_numpy() for c in ("terms", "ends"))
+            terms, ends = (ta.numbers(batch.column(c)[row], _KINDS[c]) for c in ("terms", "ends"))
             ends = np.append(0, ends)
             holders += ends[np.searchsorted(terms, wanted, "right")] - ends[np.searchsorted(terms, wanted)]
     seen = np.flatnonzero(holders)
@@ -176,34 +198,37 @@ def _holders(batches: Iterator[pa.RecordBatch], wanted: np.ndarray) -> Iterator[
 
 
 class _Stratum:
-    """One row of the index, with what each wanted term can add to a score."""
+    """One row of the index, with the most that it can add to each item's score."""
 
     def __init__(self, row: dict, wanted: Wanted):
-        self.doc_ids, terms, frequencies, ends, self.members = (
-            row[c].values.to_numpy() for c in ("doc_ids", "terms", "frequencies", "ends", "members")
-        )
+        self.doc_ids, terms, self.frequencies, ends, self.members = (ta.numbers(row[c], kind) for c, kind in _KINDS.items())
         self.ends = np.append(0, ends)
-        levels = np.unique(frequencies).astype(np.int64)
-        impacts = 1_000_000_000 * levels // (1000 * levels + 20 * row["normaliser"].as_py())
-        self.impacts = impacts[np.searchsorted(levels, frequencies)]
-        self.first = np.searchsorted(terms, wanted.terms)
-        self.groups = np.searchsorted(terms, wanted.terms, "right") - self.first
+        self.levels = np.unique(self.frequencies)
+        levels = self.levels.astype(np.int64)
+        self.level_impacts = 1_000_000_000 * levels // (1000 * levels + 20 * row["normaliser"].as_py())
+        self.first = np.searchsorted(terms, wanted.terms).astype(np.int32)
+        self.groups = np.searchsorted(terms, wanted.terms, "right").astype(np.int32) - self.first
         held = np.flatnonzero(self.groups)
         # The most frequent group of a term comes first.
         self.bounds = np.zeros(len(wanted.item_ids), np.int64)
-        np.add.at(self.bounds, wanted.items[held], wanted.weights[held] * self.impacts[self.first[held]])
+        np.add.at(self.bounds, wanted.items[held], wanted.weights[held] * self.impacts(self.first[held]))
+
+    def impacts(self, groups: np.ndarray) -> np.ndarray:
+        return self.level_impacts[np.searchsorted(self.levels, self.frequencies[groups])]
 
     def scores(self, wanted: Wanted, open_items: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Item, document id and score of each document that holds a term of an open item."""
         number = np.cumsum(open_items) - 1
-        held = np.flatnonzero((self.groups > 0) & open_items[wanted.items])
-        groups = ta.ranges(self.first[held], self.groups[held])
-        entries = np.repeat(held, self.groups[held])
-        sizes = self.ends[groups + 1] - self.ends[groups]
-        members = self.members[ta.ranges(self.ends[groups], sizes)]
         total = np.zeros((int(open_items.sum()), len(self.doc_ids)), np.int64)
-        added = wanted.weights[entries] * self.impacts[groups]
-        np.add.at(total.ravel(), np.repeat(number[wanted.items[entries]], sizes) * len(self.doc_ids) + members, np.repeat(added, sizes))
+        every = np.flatnonzero((self.groups > 0) & open_items[wanted.items])
+        for at in range(0, len(every), TERMS_AT_ONCE):
+            held = every[at : at + TERMS_AT_ONCE]
+            groups = ta.ranges(self.first[held], self.groups[held])
+            entries = np.repeat(held, self.groups[held])
+            sizes = self.ends[groups + 1] - self.ends[groups]
+            members = self.members[ta.ranges(self.ends[groups], sizes)]
+            added = wanted.weights[entries] * self.impacts(groups)
+            np.add.at(total.ravel(), np.repeat(number[wanted.items[entries]], sizes) * len(self.doc_ids) + members, np.repeat(added, sizes))
         items, documents = np.nonzero(total)
         return np.flatnonzero(open_items)[items], self.doc_ids[documents], total[items, documents]
 

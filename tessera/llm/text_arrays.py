@@ -12,6 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 #: Bytes of text that one run of rows holds at most; a longer text forms a run of its own.
 RUN_BYTES = 1 << 20
@@ -37,6 +38,19 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
+def free_name(rows: DataFrame, name: str) -> str:
+    """name, or name with as many underscores after it as make it unlike any column of rows."""
+    taken = {c.lower() for c in rows.columns}
+    while any(c.startswith(name) for c in taken):
+        name += "_"
+    return name
+
+
+def schema_with(rows: DataFrame, *added: str) -> str:
+    """The columns of rows and those added, as one schema."""
+    return ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema), *added])
+
+
 def runs(batch: pa.RecordBatch, column: str, run_bytes: int = RUN_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of at most RUN_ROWS rows whose texts hold at most run_bytes together."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
@@ -91,6 +105,30 @@ def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(starts - ends + counts, counts) + np.arange(ends[-1] if len(ends) else 0)
 
 
+def packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """One binary value for each stretch of values between two bounds.
+
+    Spark moves a binary value as a whole, but an array number by number, which takes longer than making it.
+    """
+    ends = pa.py_buffer((bounds * values.itemsize).astype(np.int32))
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, ends, pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def unpacked(column: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all binary values on end, and where each value's begin, with one more at the end."""
+    column = column.cast(pa.large_binary())
+    offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
+    data = column.buffers()[2]
+    width = np.dtype(kind).itemsize
+    numbers = np.frombuffer(data, kind, (offsets[-1] - offsets[0]) // width, offsets[0]) if offsets[-1] > offsets[0] else np.zeros(0, kind)
+    return numbers, (offsets - offsets[0]) // width
+
+
+def numbers(value: pa.BinaryScalar, kind: type) -> np.ndarray:
+    """The numbers of one binary value."""
+    return np.frombuffer(value.as_buffer(), kind)
+
+
 def _powers_up_to(count: int) -> tuple[np.ndarray, np.ndarray]:
     global _powers
     if len(_powers[0]) < count:

@@ -44,8 +44,10 @@ def test_best_documents_equal_brute_force(spark, scratch, monkeypatch, at_once):
     documents = [None, "", "-- !", "w1 " * 5000, *(draw(rng.choice([5, 40, 300])) for _ in range(500)), *["w3 w40 w41"] * 90]
     items = [*(draw(12) for _ in range(20)), None, "", "unheard", "W40 w40", "w3, w40; w41"]
     rows = spark.createDataFrame(list(enumerate(documents)), "doc_id long, text string").withColumnRenamed("text", "Text")
-    index = search.build_index(rows, scratch)
-    found = search.search(index, spark.createDataFrame(list(enumerate(items)), "item_id long, text string"), best=10)
+    wanted = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    # The second time, the index holds the wanted terms only.
+    index = search.build_index(rows, scratch, wanted if at_once == 3 else None)
+    found = search.search(index, wanted, best=10)
     assert {tuple(r) for r in found.collect()} == brute_force(documents, items, 10)
 
 
