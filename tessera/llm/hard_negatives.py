@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.context import write_and_reload
+from tessera.llm import text_arrays as ta
 
 #: Rows of a block of candidates and of a block of anchors.
 CANDIDATES, ANCHORS = 4096, 256
@@ -29,7 +30,8 @@ DEPTH, DEEPER = 16, 4
 #: Marks a row that has not been scored, or isn't wanted.
 _NONE = np.iinfo(np.int64).min
 
-_LISTS = "dimensions int, block long, ids array<long>, labels array<long>, components array<long>, order array<int>"
+#: Numbers are packed as binary values; components and order are matrices.
+_LISTS = "dimensions int, block long, ids binary, labels binary, components binary, order binary"
 _PAIR = "dimensions int, anchor_block long, anchor_id long, positive_id long, positive_score long"
 _FOUND = "anchor_id long, positive_id long, positive_score long, negative_id long, negative_score long"
 
@@ -55,7 +57,7 @@ def mine_hard_negatives(
 
     Rows with a null id, label or vector, or with a null or non-finite component, take no part. Rows that repeat
     an id are one row, the one with the least label and vector. Vectors of different length are never compared.
-    Scores must fit 64-bit integers. Intermediate tables go to folder, which all executors must share.
+    Scores must stay below 2 ** 50. Intermediate tables go to folder, which all executors must share.
     """
     rows = vectors.select(
         F.col(id_column).cast("long").alias("id"),
@@ -96,10 +98,6 @@ def _blocks(rows: DataFrame, count: int, scale: int) -> DataFrame:
     return dealt.mapInArrow(partial(_sorted_lists, scale=scale), _LISTS)
 
 
-def _matrix(values: pa.Array, dimensions: int, rows: int) -> np.ndarray:
-    return values.to_numpy(zero_copy_only=False).reshape(rows, dimensions)
-
-
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for i in range(batch.num_rows):
@@ -109,125 +107,122 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 def _sorted_lists(batches: Iterator[pa.RecordBatch], scale: int) -> Iterator[pa.RecordBatch]:
     for row in _rows(batches):
         members, dimensions = row["rows"].values, row["dimensions"].as_py()
-        vectors = _matrix(members.field("vector").flatten(), dimensions, len(members))
-        components = np.floor(scale * vectors).astype(np.int64)
-        order = np.argsort(components, axis=0, kind="stable").T
-        columns = [members.field("id"), members.field("label"), pa.array(components.ravel()), pa.array(order.ravel().astype(np.int32))]
-        lists = [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns]
+        vectors = members.field("vector").flatten().to_numpy(zero_copy_only=False).reshape(len(members), dimensions)
+        components = np.floor(scale * vectors)
+        order = np.argsort(components, axis=0, kind="stable").T.astype(np.int32)
+        ids, labels = (members.field(c).to_numpy() for c in ("id", "label"))
+        packed = [ta.packed(x.ravel(), np.array([0, x.size])) for x in (ids, labels, components, order)]
         yield pa.RecordBatch.from_arrays(
-            [pa.array([dimensions], pa.int32()), pa.array([row["block"].as_py()]), *lists],
+            [pa.array([dimensions], pa.int32()), pa.array([row["block"].as_py()]), *packed],
             ["dimensions", "block", "ids", "labels", "components", "order"],
         )
 
 
-def _products(anchors: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Inner products in whole numbers; floating point is faster, and exact up to 2 ** 53."""
-    largest = [float(np.abs(x).max(initial=0)) for x in (anchors, rows)]
-    if anchors.shape[1] * largest[0] * largest[1] < 2**53:
-        return (anchors.astype(np.float64) @ rows.astype(np.float64).T).astype(np.int64)
-    return anchors @ rows.T
-
-
-def _read_lists(anchors: np.ndarray, row: dict, least_wanted: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """Scores of anchors (rows) with candidates (columns); _NONE where the lists didn't have to be read so far.
+def read_lists(anchors: np.ndarray, rows: np.ndarray, order: np.ndarray, least_wanted: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """Scores of anchors with rows, _NONE where the lists didn't have to be read so far.
 
-    least_wanted takes the scores found so far and returns, for each anchor, the score below which no further
-    row is of interest.
+    order has each dimension's list of rows, from the least component up. least_wanted takes the scores found so far
+    and returns, for each anchor, the score below which no further row is of interest.
     """
-    dimensions, count = anchors.shape[1], len(row["ids"])
-    rows = _matrix(row["components"].values, dimensions, count)
-    order = row["order"].values.to_numpy().reshape(dimensions, count)
+    count, dimensions = rows.shape
     up, down = np.maximum(anchors, 0), np.minimum(anchors, 0)
     scores = np.full((len(anchors), count), _NONE)
     unread, reading = np.ones(count, bool), np.arange(len(anchors))
-    done, depth, axis = 0, DEPTH, np.arange(dimensions)
-    while len(reading) and unread.any():
-        depth = min(depth, count)
+    done, depth, axis = 0, min(DEPTH, count), np.arange(dimensions)
+    while True:
         met = np.zeros(count, bool)
         met[order[(up[reading] > 0).any(axis=0), count - depth : count - done]] = True
         met[order[(down[reading] < 0).any(axis=0), done:depth]] = True
-        # With all components 0, no list is read and every row scores 0.
-        fresh = np.flatnonzero(met & unread) if depth < count else np.flatnonzero(unread)
-        scores[np.ix_(reading, fresh)] = _products(anchors[reading], rows[fresh])
+        # A row with no list to be met in scores 0.
+        fresh = np.flatnonzero(met & unread if depth < count else unread)
+        # Products of whole numbers are exact in floating point as long as they are below 2 ** 53.
+        scores[np.ix_(reading, fresh)] = anchors[reading] @ rows[fresh].T
         unread[fresh] = False
-        ends = rows[order[:, count - depth], axis][None], rows[order[:, depth - 1], axis][None]
-        bound = (_products(up[reading], ends[0]) + _products(down[reading], ends[1]))[:, 0]
-        reading = reading[bound >= least_wanted(scores)[reading]]
-        done, depth = depth, depth * DEEPER
-    return scores
+        if not unread.any():
+            return scores
+        bound = up[reading] @ rows[order[:, count - depth], axis] + down[reading] @ rows[order[:, depth - 1], axis]
+        # What is still wanted can't lie above the best score found.
+        if (bound <= scores[reading].max(axis=1)).any():
+            reading = reading[bound >= least_wanted(scores)[reading]]
+            if not len(reading):
+                return scores
+        done, depth = depth, min(depth * DEEPER, count)
+
+
+def _ranked(scores: np.ndarray) -> np.ndarray:
+    """Each row's scores in rising order, of equal ones the first column last; scores and columns share one number."""
+    columns = np.arange(scores.shape[1] - 1, -1, -1)
+    return np.sort(np.where(scores > _NONE, scores * len(columns) + columns, _NONE), axis=1)
+
 
+def _taken(ranked: np.ndarray, ends: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, column and score of the count best before each row's end."""
+    width = ranked.shape[1]
+    places = ends[:, None] - np.arange(1, count + 1)
+    rows, ranks = np.nonzero(places >= 0)
+    values = ranked[rows, places[rows, ranks]]
+    rows, values = rows[values > _NONE], values[values > _NONE]
+    return rows, width - 1 - values % width, values // width
 
-def _kth(scores: np.ndarray, count: int) -> np.ndarray:
-    """Each row's count-th highest score, _NONE if it has fewer."""
-    if scores.shape[1] < count:
-        return np.full(len(scores), _NONE)
-    return np.partition(scores, scores.shape[1] - count, axis=1)[:, scores.shape[1] - count]
 
+def _least(ranked: np.ndarray, ends: np.ndarray, count: int) -> np.ndarray:
+    """The count-th best score before each row's end, _NONE if there are fewer."""
+    values = np.where(ends >= count, ranked[np.arange(len(ranked)), np.maximum(ends - count, 0)], _NONE)
+    return np.where(values > _NONE, values // ranked.shape[1], _NONE)
 
-def _highest(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Row and column of each row's count highest scores; of equal ones the first columns."""
-    rows, columns = np.nonzero((scores >= _kth(scores, count)[:, None]) & (scores > _NONE))
-    order = np.lexsort((columns, -scores[rows, columns], rows))
-    rows, columns = rows[order], columns[order]
-    keep = np.arange(len(rows)) - np.searchsorted(rows, rows) < count
-    return rows[keep], columns[keep]
 
+class _Pair:
+    """A block of anchors beside a block of candidates."""
 
-def _anchors(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    ids, labels = row["anchor_ids"].values.to_numpy(), row["anchor_labels"].values.to_numpy()
-    return ids, labels, _matrix(row["anchor_components"].values, row["dimensions"].as_py(), len(ids))
+    def __init__(self, row: dict):
+        self.dimensions = row["dimensions"].as_py()
+        self.anchor_ids, self.ids = (ta.numbers(row[c], np.int64) for c in ("anchor_ids", "ids"))
+        anchor_labels, labels = (ta.numbers(row[c], np.int64) for c in ("anchor_labels", "labels"))
+        self.same_label = anchor_labels[:, None] == labels
+        self.anchors = ta.numbers(row["anchor_components"], np.float64).reshape(len(self.anchor_ids), self.dimensions)
+        self.rows = ta.numbers(row["components"], np.float64).reshape(len(self.ids), self.dimensions)
+        self.order = ta.numbers(row["order"], np.int32).reshape(self.dimensions, len(self.ids))
+
+    def read(self, allowed: np.ndarray, least_wanted: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """The ranked scores of the allowed pairs."""
+        scores = read_lists(self.anchors, self.rows, self.order, lambda found: least_wanted(_ranked(np.where(allowed, found, _NONE))))
+        return _ranked(np.where(allowed, scores, _NONE))
 
 
 def _positives(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
     for row in _rows(batches):
-        anchor_ids, labels, anchors = _anchors(row)
-        ids = row["ids"].values.to_numpy()
-        allowed = (labels[:, None] == row["labels"].values.to_numpy()) & (anchor_ids[:, None] != ids)
-        scores = _read_lists(anchors, row, lambda found: _kth(np.where(allowed, found, _NONE), count))
-        a, b = _highest(np.where(allowed, scores, _NONE), count)
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(np.full(len(a), anchors.shape[1], np.int32)),
-                pa.array(np.full(len(a), row["anchor_block"].as_py())),
-                pa.array(anchor_ids[a]),
-                pa.array(ids[b]),
-                pa.array(scores[a, b]),
-            ],
-            ["dimensions", "anchor_block", "anchor_id", "positive_id", "positive_score"],
-        )
+        pair = _Pair(row)
+        ends = np.full(len(pair.anchors), len(pair.ids))
+        ranked = pair.read(pair.same_label & (pair.anchor_ids[:, None] != pair.ids), lambda ranked: _least(ranked, ends, count))
+        a, b, scores = _taken(ranked, ends, count)
+        block = np.full(len(a), row["anchor_block"].as_py())
+        columns = [np.full(len(a), pair.dimensions, np.int32), block, pair.anchor_ids[a], pair.ids[b], scores]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["dimensions", "anchor_block", "anchor_id", "positive_id", "positive_score"])
 
 
 def _negatives(batches: Iterator[pa.RecordBatch], count: int, percent: tuple[int, int]) -> Iterator[pa.RecordBatch]:
     for row in _rows(batches):
-        anchor_ids, labels, anchors = _anchors(row)
-        ids, wanted = row["ids"].values.to_numpy(), row["wanted"].values
+        pair, wanted = _Pair(row), row["wanted"].values
         owners, positive_ids, positive_scores = (wanted.field(c).to_numpy() for c in ("anchor_id", "positive_id", "positive_score"))
-        owners = np.searchsorted(anchor_ids, owners)
-        order = np.argsort(owners, kind="stable")
-        owners, positive_ids, positive_scores = owners[order], positive_ids[order], positive_scores[order]
+        owners = np.searchsorted(pair.anchor_ids, owners)
+        # A positive wants negatives from low to high.
         low, high = -(-percent[0] * positive_scores // 100), percent[1] * positive_scores // 100
-        other = labels[:, None] != row["labels"].values.to_numpy()
-        place = np.arange(len(owners)) - np.searchsorted(owners, owners)
-        # One positive of each anchor at a time.
-        groups = [np.flatnonzero(place == i) for i in range(int(place.max(initial=-1)) + 1)]
-
-        def windowed(scores: np.ndarray, group: np.ndarray) -> np.ndarray:
-            rows = scores[owners[group]]
-            return np.where(other[owners[group]] & (rows >= low[group, None]) & (rows <= high[group, None]), rows, _NONE)
-
-        def least_wanted(scores: np.ndarray) -> np.ndarray:
-            least = np.full(len(anchors), np.iinfo(np.int64).max)
-            for group in groups:
-                kth = np.maximum(_kth(windowed(scores, group), count), low[group])
-                kth[low[group] > high[group]] = np.iinfo(np.int64).max
-                least[owners[group]] = np.minimum(least[owners[group]], kth)
+
+        def ends(ranked: np.ndarray) -> np.ndarray:
+            above = (high + 1) * ranked.shape[1]
+            return np.array([np.searchsorted(ranked[a], value) for a, value in zip(owners, above, strict=True)], np.int64)
+
+        def least_wanted(ranked: np.ndarray) -> np.ndarray:
+            least = np.full(len(pair.anchors), np.iinfo(np.int64).max)
+            some = low <= high
+            np.minimum.at(least, owners[some], np.maximum(_least(ranked[owners], ends(ranked), count), low)[some])
             return least
 
-        scores = _read_lists(anchors, row, least_wanted)
-        for group in groups:
-            w, b = _highest(windowed(scores, group), count)
-            w = group[w]
-            columns = [anchor_ids[owners[w]], positive_ids[w], positive_scores[w], ids[b], scores[owners[w], b]]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c) for c in columns], ["anchor_id", "positive_id", "positive_score", "negative_id", "negative_score"]
-            )
+        ranked = pair.read(~pair.same_label, least_wanted)
+        w, b, scores = _taken(ranked[owners], ends(ranked), count)
+        near = scores >= low[w]
+        w, b, scores = w[near], b[near], scores[near]
+        columns = [pair.anchor_ids[owners[w]], positive_ids[w], positive_scores[w], pair.ids[b], scores]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c) for c in columns], ["anchor_id", "positive_id", "positive_score", "negative_id", "negative_score"]
+        )

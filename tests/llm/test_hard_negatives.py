@@ -45,25 +45,12 @@ def test_hard_negatives_equal_brute_force(spark, scratch, monkeypatch, dimension
 
 def test_the_lists_are_left_unread_beyond_the_bound():
     rng = np.random.default_rng(5)
-    rows = rng.integers(-200, 200, (4000, 2))
-    row = {"ids": rows[:, 0], "components": _Values(rows.ravel()), "order": _Values(np.argsort(rows, axis=0).T.ravel())}
-    anchors = np.array([[90, -70], [1, 150]])
-    scores = hard_negatives._read_lists(anchors, row, lambda found: hard_negatives._kth(found, 5))
-    assert (scores > hard_negatives._NONE).mean() < 0.2
+    rows, anchors = rng.integers(-200, 200, (4000, 2)), np.array([[90, -70], [1, 150]])
+    scores = hard_negatives.read_lists(anchors, rows, np.argsort(rows, axis=0).T, lambda found: np.sort(found)[:, -5])
+    assert (scores > np.iinfo(np.int64).min).mean() < 0.2
     assert (np.sort(scores)[:, -5:] == np.sort(anchors @ rows.T)[:, -5:]).all()
 
 
-class _Values:
-    """Stands in for an Arrow list's values."""
-
-    def __init__(self, numbers):
-        self.numbers = numbers
-        self.values = self
-
-    def to_numpy(self, zero_copy_only=True):
-        return self.numbers
-
-
 def test_empty_table(spark, scratch):
     none = spark.createDataFrame([], SCHEMA)
     assert hard_negatives.mine_hard_negatives(none, F.col("vec_id") % 10 == 0, scratch).count() == 0
