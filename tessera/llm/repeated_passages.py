@@ -11,6 +11,7 @@ occurs earlier as a line is removed on its own, unless it has very few words.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +23,6 @@ from tessera.llm import text_arrays as ta
 
 #: Phrases with fewer words are compared together with their neighbours.
 PHRASE_WORDS = 4
-#: Words that a passage needs to be removed, and those that a whole line needs.
-PASSAGE_WORDS = 25
-LINE_WORDS = 4
 _PHRASE_ENDS = np.zeros(256, bool)
 _PHRASE_ENDS[[ord(c) for c in ".?,;:"]] = True
 #: The same in scripts without spaces, as their three UTF-8 bytes in one number.
@@ -32,23 +30,26 @@ _WIDE_PHRASE_ENDS = [int.from_bytes(c.encode(), "big") for c in "。、．？！
 _UNIT = "doc_id long, text_hash long, first int, last int, start int, end int, digest long, is_line boolean"
 
 
-def repeated_passages(documents: DataFrame, folder: str) -> DataFrame:
+def repeated_passages(documents: DataFrame, folder: str, *, passage_words: int = 25, line_words: int = 4) -> DataFrame:
     """One row for each passage to remove: doc_id, text_hash, start and end (code points, end exclusive),
     n_words, kept_doc_id and kept_start of the kept occurrence of its beginning.
 
-    documents needs doc_id and text. text_hash tells rows with the same id apart. Rows that repeat
-    id and text are one document. Null and empty texts, and rows without an id, have no passages.
-    In scripts without spaces each character is a word.
+    A passage inside lines needs passage_words words, a whole line line_words; with 1, every line that occurs
+    earlier is removed. documents needs doc_id and text. text_hash tells rows with the same id apart. Rows that
+    repeat id and text are one document. Null and empty texts, and rows without an id, have no passages. In scripts
+    without spaces each character is a word. Intermediate tables go to folder, which all executors must share.
     """
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    units = write_and_reload(rows.mapInArrow(_units, _UNIT), f"{folder}/phrases")
-    kept = units.groupBy("digest").agg(F.min(F.struct("doc_id", "text_hash", "first", "last", "start")).alias("kept"), F.count("*").alias("n"))
-    kept = kept.where("n > 1").select("digest", "kept")
+    units = rows.mapInArrow(partial(_units, line_words=line_words), _UNIT)
+    # Most units occur once. Counting moves their digests only, and making the units again costs less than keeping them.
+    common = units.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1").select("digest")
+    common = write_and_reload(units.join(common, "digest", "left_semi"), f"{folder}/common")
+    kept = common.groupBy("digest").agg(F.min(F.struct("doc_id", "text_hash", "first", "last", "start")).alias("kept"))
     # Within a document, an occurrence that overlaps the kept one is part of it.
     later = "(doc_id, text_hash) > (kept.doc_id, kept.text_hash) or (doc_id = kept.doc_id and text_hash = kept.text_hash and first > kept.last)"
-    again = units.join(kept, "digest").where(later).drop("digest").distinct()
+    again = common.join(kept, "digest").where(later).drop("digest").distinct()
     run = Window.partitionBy("doc_id", "text_hash", "run")
-    long_enough = F.max("last").over(run) - F.min("first").over(run) + 1 >= PASSAGE_WORDS
+    long_enough = F.max("last").over(run) - F.min("first").over(run) + 1 >= passage_words
     removed = _in_runs(again).withColumn("removed", F.col("is_line") | long_enough).where("removed").drop("run", "removed")
     passages = _in_runs(removed).groupBy("doc_id", "text_hash", "run").agg(
         F.min("start").alias("start"),
@@ -70,37 +71,40 @@ def _in_runs(units: DataFrame) -> DataFrame:
 
 
 def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
-    """The documents with those passages cut out of text; all rows and other columns stay."""
-    spans = passages.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
-    spans = spans.toDF("_id", "_hash", "_spans")
-    signed = documents.mapInArrow(_with_hash, _with(documents, "_text_hash long"))
-    joined = signed.join(spans, (F.col("doc_id").cast("long") == F.col("_id")) & (F.col("_text_hash") == F.col("_hash")), "left")
-    return joined.select(*documents.columns, "_spans").mapInArrow(_cut, documents.schema)
+    """The documents with those passages cut out of text; all rows and other columns stay.
 
-
-def _with(documents: DataFrame, added: str) -> str:
-    return ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema), added])
+    Null and empty texts have no passages and stay as they are.
+    """
+    hashed, owner, spans = (ta.free_name(documents, name) for name in ("text_hash", "owner", "spans"))
+    found = passages.groupBy(F.col("doc_id").alias(owner), F.col("text_hash").alias("hash")).agg(
+        F.sort_array(F.collect_list(F.struct("start", "end"))).alias(spans)
+    )
+    found = found.select(owner, F.col("hash").alias(f"{hashed}_found"), spans)
+    signed = documents.mapInArrow(partial(_with_hash, name=hashed), ta.schema_with(documents, f"`{hashed}` long"))
+    joined = signed.join(found, (signed["doc_id"].cast("long") == found[owner]) & (signed[hashed] == found[f"{hashed}_found"]), "left")
+    return joined.select(*[f"`{c}`" for c in documents.columns], spans).mapInArrow(partial(_cut, spans=spans), documents.schema)
 
 
 def _hashes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    return ta.span_hashes(data, offsets[:-1], offsets[1:]).view(np.int64)
+    """32 bits are enough to tell the texts of one id apart, and half as many to move."""
+    return ta.span_hashes(data, offsets[:-1], offsets[1:]).view(np.int64) >> 32
 
 
-def _with_hash(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _with_hash(batches: Iterator[pa.RecordBatch], name: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for run in ta.runs(batch, "text"):
-            yield run.append_column("_text_hash", pa.array(_hashes(*ta.utf8(run.column("text")))))
+            yield run.append_column(name, pa.array(_hashes(*ta.utf8(run.column("text")))))
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterator[pa.RecordBatch], spans: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for run in ta.runs(batch, "text"):
             at = run.schema.get_field_index("text")
             texts = run.column(at).to_pylist()
-            for row, spans in enumerate(run.column("_spans").to_pylist()):
-                for span in reversed(spans or []):
-                    texts[row] = texts[row][: span["start"]] + texts[row][span["end"] :]
-            yield run.set_column(at, run.schema.field(at), pa.array(texts, run.schema.field(at).type)).drop_columns(["_spans"])
+            for row, cuts in enumerate(run.column(spans).to_pylist()):
+                for cut in reversed(cuts or []):
+                    texts[row] = texts[row][: cut["start"]] + texts[row][cut["end"] :]
+            yield run.set_column(at, run.schema.field(at), pa.array(texts, run.schema.field(at).type)).drop_columns([spans])
 
 
 def _words(data: np.ndarray, offsets: np.ndarray) -> ta.Words:
@@ -150,14 +154,14 @@ def _compared(starts: np.ndarray, stops: np.ndarray, bounds: np.ndarray) -> tupl
     return both >> 32, both & 0xFFFFFFFF
 
 
-def _whole_lines(lines: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _whole_lines(lines: np.ndarray, bounds: np.ndarray, line_words: int) -> tuple[np.ndarray, np.ndarray]:
     """First word and stop of each line that has enough words, given each word's line."""
     cuts = np.unique(np.concatenate((np.flatnonzero(lines[1:] != lines[:-1]) + 1, bounds)))
-    enough = np.diff(cuts) >= LINE_WORDS
+    enough = np.diff(cuts) >= line_words
     return cuts[:-1][enough], cuts[1:][enough]
 
 
-def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _units(batches: Iterator[pa.RecordBatch], line_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for run in ta.runs(batch, "text"):
             data, offsets = ta.utf8(run.column("text"))
@@ -169,7 +173,7 @@ def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             phrases = _phrase_stops(data, words, lines)
             starts, stops = _compared(np.concatenate(([0], phrases[:-1])), phrases, words.bounds)
             digests = ta.span_hashes(hashes, starts, stops)
-            line_starts, line_stops = _whole_lines(lines, words.bounds)
+            line_starts, line_stops = _whole_lines(lines, words.bounds, line_words)
             is_line = np.arange(len(starts) + len(line_starts)) >= len(starts)
             # A line is compared with lines only.
             digests = np.concatenate((digests, ta.mix(ta.span_hashes(hashes, line_starts, line_stops) + np.uint64(1))))
