@@ -3,10 +3,10 @@
 A message is one parameter (``shortName``) issued at ``validDateTime`` for ``validityDateTime``,
 with parallel ``lats``, ``lons`` and ``values`` arrays over grid cells. A NaN value is masked.
 
-Region aggregation is one scan: current messages are chosen by a semi join on their ids, cells
-are exploded in place, assigned to regions through a tile-keyed equi-join (boxes may overlap,
-so a cell may go to several regions), and averaged by a grouped aggregate that is partial on
-the map side. Only the grouped result is shuffled.
+For regional values, current messages are chosen by a semi join on their ids. The cells of each
+distinct grid are assigned to regions once, through a tile-keyed equi-join (boxes may overlap, so
+a cell may go to several regions). Each message is then reduced to one row per region inside its
+arrays, and a grouped aggregate merges these rows. Only its partial results are shuffled.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.context import size_limit, write_and_reload
+from tessera.context import run_folder, size_limit, write_and_reload
 from tessera.functions.dates import parse_day
 
 PARAMETERS = ["2d", "2t", "10u", "10v", "ptype", "sd", "sf", "sund", "ssr", "sp", "tcc", "tp", "vis", "ws", "rh"]
@@ -24,42 +24,30 @@ DEFAULT_HORIZON_DAYS = 16
 
 # Current-message ids are broadcast to the message scan up to this many messages.
 BROADCAST_MESSAGE_IDS = 5_000_000
-# Cell-to-region assignments are broadcast to the cell rows up to this many pairs.
+# The cells of each region are broadcast to the messages up to this many (grid, region, cell) triples.
 BROADCAST_ASSIGNMENTS = 5_000_000
 
 
-# A bounding box is widened by this many degrees before it filters raw cell coordinates, so
-# that every cell whose coordinates round (to COORD_DECIMALS) into the box is kept.
-BOX_MARGIN = 1e-6
+def _cell_count() -> Column:
+    """Cells of a message: the three arrays are used up to the shortest."""
+    return F.least(F.size("lats"), F.size("lons"), F.size("values"))
 
 
-def explode_cells(messages: DataFrame, box: tuple[float, float, float, float] | None = None) -> DataFrame:
+def explode_cells(messages: DataFrame) -> DataFrame:
     """One row per message and cell position, up to the shortest of the three arrays.
 
     Columns: msg_id, pos, shortName, validTime, validityDateTime, lat, lon, value, masked.
-    A NaN value becomes null with ``masked`` true. With ``box`` = (lat_lo, lat_hi, lon_lo,
-    lon_hi), cells outside the box are dropped inside each message's arrays, before any row is
-    made; ``pos`` stays the cell's position in the message.
+    A NaN value becomes null with ``masked`` true.
     """
-    n = F.least(F.size("lats"), F.size("lons"), F.size("values"))
+    n = _cell_count()
     lat, lon, val = F.slice("lats", 1, n).alias("lat"), F.slice("lons", 1, n).alias("lon"), F.slice("values", 1, n).alias("value")
-    if box is None:
-        cells = messages.select(
-            "msg_id", "shortName", F.col("validDateTime").alias("validTime"), "validityDateTime",
-            F.posexplode(F.when(n > 0, F.arrays_zip(lat, lon, val))).alias("pos", "cell"),
-        )
-    else:
-        lat_lo, lat_hi, lon_lo, lon_hi = box
-        zipped = F.arrays_zip(F.sequence(F.lit(0), n - 1).alias("pos"), lat, lon, val)
-        inside = F.filter(zipped, lambda c: c["lat"].between(lat_lo - BOX_MARGIN, lat_hi + BOX_MARGIN)
-                          & c["lon"].between(lon_lo - BOX_MARGIN, lon_hi + BOX_MARGIN))
-        cells = messages.select(
-            "msg_id", "shortName", F.col("validDateTime").alias("validTime"), "validityDateTime",
-            F.explode(F.when(n > 0, inside)).alias("cell"),
-        ).withColumn("pos", F.col("cell.pos"))
+    cells = messages.select(
+        "msg_id", "shortName", F.col("validDateTime").alias("validTime"), "validityDateTime",
+        F.posexplode(F.when(n > 0, F.arrays_zip(lat, lon, val))).alias("pos", "cell"),
+    )
     value = F.col("cell.value")
     return cells.select(
-        "msg_id", F.col("pos").cast("int").alias("pos"), "shortName", "validTime", "validityDateTime",
+        "msg_id", "pos", "shortName", "validTime", "validityDateTime",
         F.col("cell.lat").alias("lat"), F.col("cell.lon").alias("lon"),
         F.when(F.isnan(value), F.lit(None).cast("double")).otherwise(value).alias("value"),
         F.coalesce(F.isnan(value), F.lit(False)).alias("masked"),
@@ -112,7 +100,7 @@ def _tile(c: Column, size: float) -> Column:
 def assign_cells(cells: DataFrame, boxes: DataFrame, tile: float = 1.0) -> DataFrame:
     """Pairs (region, cell) for every box that holds the cell, edges included.
 
-    ``cells`` has distinct ``lat6``, ``lon6``. A range join would be a nested loop; instead each
+    ``cells`` has ``lat6``, ``lon6`` and any other columns. A range join would be a nested loop; instead each
     box is exploded to the grid tiles it touches and cells join on their tile, with the exact
     bounds as a residual filter.
     """
@@ -123,7 +111,7 @@ def assign_cells(cells: DataFrame, boxes: DataFrame, tile: float = 1.0) -> DataF
         "*",
         F.explode(F.sequence(_tile(F.col("lon_lo"), tile), _tile(F.col("lon_hi"), tile))).alias("t_lon"),
     )
-    tiled_cells = cells.select("lat6", "lon6", _tile(F.col("lat6"), tile).alias("t_lat"),
+    tiled_cells = cells.select("*", _tile(F.col("lat6"), tile).alias("t_lat"),
                                _tile(F.col("lon6"), tile).alias("t_lon"))
     joined = tiled_cells.join(tiled_boxes, ["t_lat", "t_lon"])
     inside = (
@@ -139,67 +127,111 @@ def with_rounded_coords(cells: DataFrame) -> DataFrame:
     )
 
 
-def regions_extent(boxes: DataFrame) -> tuple[float, float, float, float]:
-    """The smallest box holding every region box (one small aggregate); cells outside it can
-    belong to no region. With no regions it is an empty box."""
-    r = boxes.agg(F.min("lat_lo"), F.max("lat_hi"), F.min("lon_lo"), F.max("lon_hi")).first()
-    if r is None or r[0] is None:
-        return (1.0, 0.0, 1.0, 0.0)
-    return (float(r[0]), float(r[1]), float(r[2]), float(r[3]))
+def _grid() -> Column:
+    """What tells a message's grid from others: its cell count and two hashes of its coordinates."""
+    return F.struct(
+        _cell_count().alias("cells"), F.size("lats").alias("lats"),
+        F.xxhash64("lats", "lons").alias("h1"), F.hash("lats", "lons").alias("h2"),
+    )
+
+
+def grid_cells(messages: DataFrame) -> DataFrame:
+    """(grid, pos, lat6, lon6): the cells of each distinct grid.
+
+    Messages share few grids. Only one message of each gives its coordinates, so the number of
+    rows doesn't grow with the messages.
+    """
+    first = messages.groupBy(_grid().alias("grid")).agg(F.min("msg_id").alias("msg_id")).select("msg_id")
+    # Written first, so that the join knows how few they are and leaves the messages in place.
+    first = write_and_reload(first, f"{run_folder(messages.sparkSession, 'grids')}/first")
+    n = _cell_count()
+    zipped = F.arrays_zip(F.slice("lats", 1, n).alias("lat"), F.slice("lons", 1, n).alias("lon"))
+    grids = messages.join(first, "msg_id", "left_semi").select(_grid().alias("grid"), F.when(n > 0, zipped).alias("cells"))
+    cells = grids.dropDuplicates(["grid"]).select("grid", F.posexplode("cells").alias("pos", "cell"))
+    return with_rounded_coords(cells.select("grid", "pos", "cell.lat", "cell.lon")).drop("lat", "lon")
+
+
+REGION_FIELDS = ["region", "strRegion", "geonameId", "Latitude", "Longitude"]
+REGION_KEY = [*REGION_FIELDS, "validTime", "validityDateTime"]
+
 
+def message_region_sums(messages: DataFrame, boxes: DataFrame, tile: float = 1.0) -> DataFrame:
+    """One row per message and region with a cell in it: the sum (total) and number (present) of
+    the values there, how many cells are masked, and how many there are (cells).
 
-def region_cells(messages: DataFrame, regions: DataFrame, horizon_days: int | None = DEFAULT_HORIZON_DAYS,
-                 tile: float = 1.0) -> DataFrame:
-    """Cells of current messages (within the horizon) joined to every region holding them."""
+    The positions of each region's cells are found once for each distinct grid. Messages are then
+    reduced inside their arrays: none of their cells becomes a row.
+    """
+    spark = messages.sparkSession
+    placed = assign_cells(grid_cells(messages), boxes, tile)
+    positions = placed.groupBy("grid", *REGION_FIELDS).agg(F.collect_list("pos").alias("positions"))
+    positions = write_and_reload(positions, f"{run_folder(spark, 'region-cells')}/positions")
+    size = positions.agg(F.sum(F.size("positions"))).first()[0] or 0
+    if size <= size_limit(spark, "broadcastAssignments", BROADCAST_ASSIGNMENTS):
+        positions = F.broadcast(positions)
+    rows = messages.select("msg_id", "shortName", F.col("validDateTime").alias("validTime"), "validityDateTime", "values", _grid().alias("grid"))
+    kept = ["msg_id", "shortName", *REGION_KEY]
+    picked = rows.join(positions, "grid").select(*kept, F.transform("positions", lambda p: F.get("values", p)).alias("picked"))
+    known = F.filter("picked", lambda v: v.isNotNull() & ~F.isnan(v))
+    return picked.select(
+        *kept,
+        F.aggregate(known, F.lit(0.0), lambda total, v: total + v).alias("total"),
+        F.size(known).alias("present"),
+        F.size(F.filter("picked", F.isnan)).alias("masked"),
+        F.size("picked").alias("cells"),
+    )
+
+
+def region_sums(messages: DataFrame, regions: DataFrame, horizon_days: int | None = DEFAULT_HORIZON_DAYS,
+                tile: float = 1.0) -> DataFrame:
+    """:func:`message_region_sums` of the current messages within the horizon."""
     msgs = current_messages(messages)
     if horizon_days is not None:
         msgs = within_horizon(msgs, horizon_days)
-    boxes = region_boxes(regions)
-    cells = with_rounded_coords(explode_cells(msgs, regions_extent(boxes)))
-    distinct_cells = cells.select("lat6", "lon6").distinct()
-    assignment = assign_cells(distinct_cells, boxes, tile)
-    if assignment.count() <= size_limit(messages.sparkSession, "broadcastAssignments", BROADCAST_ASSIGNMENTS):
-        assignment = F.broadcast(assignment)
-    return cells.join(assignment, ["lat6", "lon6"])
+    return message_region_sums(msgs, region_boxes(regions), tile)
 
 
 def cells_in_regions(messages: DataFrame, regions: DataFrame) -> DataFrame:
     """(strRegion, region, geonameId, lat, lon): distinct current cells inside each box."""
-    msgs = current_messages(messages)
-    boxes = region_boxes(regions)
-    cells = with_rounded_coords(explode_cells(msgs, regions_extent(boxes))).select("lat6", "lon6").distinct()
-    pairs = assign_cells(cells, boxes)
+    cells = grid_cells(current_messages(messages)).select("lat6", "lon6").distinct()
+    pairs = assign_cells(cells, region_boxes(regions))
     return pairs.select("strRegion", "region", "geonameId", F.col("lat6").alias("lat"), F.col("lon6").alias("lon"))
 
 
-REGION_KEY = ["region", "strRegion", "geonameId", "Latitude", "Longitude", "validTime", "validityDateTime"]
+def mean_value(where: Column | None = None) -> Column:
+    """Aggregate of region sums: the mean of the unmasked cells, null if there are none."""
+    total, present = F.col("total"), F.col("present")
+    if where is not None:
+        total, present = F.when(where, total), F.when(where, present)
+    return F.try_divide(F.sum(total), F.sum(present))
 
 
-def region_long(rc: DataFrame) -> DataFrame:
+def all_masked(where: Column | None = None) -> Column:
+    """Aggregate of region sums: whether every cell is masked; null if no row counts."""
+    masked = F.col("masked") == F.col("cells")
+    return F.bool_and(masked if where is None else F.when(where, masked))
+
+
+def region_long(sums: DataFrame) -> DataFrame:
     """Long regional table: one row per region, time pair and parameter with a cell.
 
     ``value`` is the mean of unmasked cells (null if all are masked); ``masked`` is true iff
     every cell is masked; ``cells`` counts the cells.
     """
-    return rc.groupBy(*REGION_KEY, F.col("shortName").alias("valueName")).agg(
-        F.avg("value").alias("value"),
-        F.bool_and("masked").alias("masked"),
-        F.count(F.lit(1)).alias("cells"),
+    return sums.groupBy(*REGION_KEY, F.col("shortName").alias("valueName")).agg(
+        mean_value().alias("value"), all_masked().alias("masked"), F.sum("cells").alias("cells"),
     )
 
 
-def region_wide(rc: DataFrame, parameters: list[str] = PARAMETERS) -> DataFrame:
+def region_wide(sums: DataFrame, parameters: list[str] = PARAMETERS) -> DataFrame:
     """Wide regional table: one row per region and time pair, a mean and a flag per parameter.
 
     The pivot is a single aggregate with one conditional mean and one conditional flag per
     parameter, so it costs one shuffle. An absent parameter is null and not masked.
     """
-    means = [F.avg(F.when(F.col("shortName") == p, F.col("value"))).alias(p) for p in parameters]
-    flags = [
-        F.coalesce(F.bool_and(F.when(F.col("shortName") == p, F.col("masked"))), F.lit(False)).alias(f"{p}masked")
-        for p in parameters
-    ]
-    return rc.groupBy(*REGION_KEY).agg(*means, *flags)
+    means = [mean_value(F.col("shortName") == p).alias(p) for p in parameters]
+    flags = [F.coalesce(all_masked(F.col("shortName") == p), F.lit(False)).alias(f"{p}masked") for p in parameters]
+    return sums.groupBy(*REGION_KEY).agg(*means, *flags)
 
 
 def wide_from_long(long: DataFrame, parameters: list[str] = PARAMETERS) -> DataFrame:
@@ -213,12 +245,12 @@ def wide_from_long(long: DataFrame, parameters: list[str] = PARAMETERS) -> DataF
     return long.groupBy(*key).agg(*means, *flags)
 
 
-def region_means_at_centre(rc: DataFrame) -> DataFrame:
+def region_means_at_centre(sums: DataFrame) -> DataFrame:
     """Per region, parameter and time pair: box centre, mean of unmasked cells, cell count."""
-    return rc.groupBy(
+    return sums.groupBy(
         "strRegion", "shortName", "validTime", "validityDateTime",
         F.col("Latitude").alias("centre_lat"), F.col("Longitude").alias("centre_lon"),
-    ).agg(F.avg("value").alias("value"), F.count(F.lit(1)).alias("cells"))
+    ).agg(mean_value().alias("value"), F.sum("cells").alias("cells"))
 
 
 def hourly(long: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Weather jobs: gridded messages to per-region and per-city tables, point forecasts, loading.
 
 Each job reads ``forecast_messages``, ``regions``, ``cities`` or ``owm_files`` from the folder it
-is given and returns a DataFrame. The regional table is one scan of the messages, one broadcast
-join to the cell-to-region assignment and one grouped aggregate.
+is given and returns a DataFrame. For the regional tables, each message is reduced to one row per
+region inside its arrays, then merged by one grouped aggregate.
 """
 
 from __future__ import annotations
@@ -44,14 +44,12 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def regional_forecast_table(messages: DataFrame, regions: DataFrame,
                             horizon_days: int = fc.DEFAULT_HORIZON_DAYS) -> DataFrame:
     """Wide per-region forecast: box means per parameter and time pair, with masked flags."""
-    rc = fc.region_cells(messages, regions, horizon_days)
-    return fc.region_wide(rc).select(*WIDE_COLUMNS)
+    return fc.region_wide(fc.region_sums(messages, regions, horizon_days)).select(*WIDE_COLUMNS)
 
 
 def regional_forecast_long_table(messages: DataFrame, regions: DataFrame,
                                  horizon_days: int = fc.DEFAULT_HORIZON_DAYS) -> DataFrame:
-    rc = fc.region_cells(messages, regions, horizon_days)
-    return fc.region_long(rc).select(*fc.REGION_KEY, "valueName", "value", "masked")
+    return fc.region_long(fc.region_sums(messages, regions, horizon_days)).select(*fc.REGION_KEY, "valueName", "value", "masked")
 
 
 def regional_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,8 +86,8 @@ def regional_forecast_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_means_at_centre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's cells reduced to one value per parameter and time pair at the box centre."""
-    rc = fc.region_cells(_messages(spark, data_dir), read_table(spark, data_dir, "regions"), horizon_days=None)
-    return fc.region_means_at_centre(rc)
+    sums = fc.region_sums(_messages(spark, data_dir), read_table(spark, data_dir, "regions"), horizon_days=None)
+    return fc.region_means_at_centre(sums)
 
 
 def forecast_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,6 +112,14 @@ def top_categories(fitted: FittedKeywords, k: int = CATEGORIES_PER_KEYWORD) -> D
     )
 
 
+def nearest_categories(fitted: FittedKeywords, k: int = CATEGORIES_PER_KEYWORD) -> DataFrame:
+    """(keyword, matches): one row per keyword with its k nearest categories, nearest first."""
+    return matching.nearest_targets(
+        fitted.keyword_units, "keyword", "unit",
+        fitted.category_units, ["category_id", "category"], "unit", "category_id", k,
+    )
+
+
 def top_keywords(fitted: FittedKeywords, k: int = KEYWORDS_PER_CATEGORY) -> DataFrame:
     """(category_id, rank, keyword, distance): the k nearest keywords per taxonomy row."""
     cats = fitted.category_units.select("category_id", "unit")
@@ -136,12 +144,12 @@ def enrich(facts: DataFrame, matches_wide: DataFrame, prefix: str = COUNTRY) ->
     return rows.join(right, "keyword", "left")
 
 
-def wide_labels(ranked: DataFrame, k: int = CATEGORIES_PER_KEYWORD) -> DataFrame:
+def wide_labels(nearest: DataFrame, k: int = CATEGORIES_PER_KEYWORD) -> DataFrame:
     """One row per keyword with ``category{i}`` = 'name[id]' and ``category{i}_distance``."""
-    labelled = ranked.withColumn("label", category_label("category", "category_id", "brackets"))
-    return matching.ranks_to_columns(
-        labelled, "keyword", k, {"category": "label", "category%_distance": "distance"}
-    )
+    return matching.ranks_to_columns(nearest, "keyword", k, {
+        "category": lambda m: category_label(m["category"], m["category_id"], "brackets"),
+        "category%_distance": lambda m: m["distance"],
+    })
 
 
 ENRICHED_COLUMNS = kw.FACT_COLUMNS + ["keyword"] + [
@@ -157,7 +165,7 @@ def categorize_and_enrich_facts(inputs: KeywordInputs, work: str,
     before it is joined to the fact rows.
     """
     fitted = prepare(inputs, work)
-    wide = wide_labels(top_categories(fitted))
+    wide = wide_labels(nearest_categories(fitted))
     wide = write_and_reload(step(wide) if step else wide, f"{work}/matches")
     return enrich(inputs.facts, wide).select("file_name", "line_no", *ENRICHED_COLUMNS)
 
@@ -238,10 +246,11 @@ def top_categories_per_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranks_to_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top three categories per keyword spread into id, text and distance columns."""
     fitted = prepare(load_inputs(spark, data_dir), run_folder(spark, "ranks-to-columns"))
-    return matching.ranks_to_columns(
-        top_categories(fitted), "keyword", CATEGORIES_PER_KEYWORD,
-        {"category%_id": "category_id", "category": "category", "category%_distance": "distance"},
-    )
+    return matching.ranks_to_columns(nearest_categories(fitted), "keyword", CATEGORIES_PER_KEYWORD, {
+        "category%_id": lambda m: m["category_id"],
+        "category": lambda m: m["category"],
+        "category%_distance": lambda m: m["distance"],
+    })
 
 
 def top_keywords_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
