@@ -164,7 +164,8 @@ def message_region_sums(messages: DataFrame, boxes: DataFrame, tile: float = 1.0
     """
     spark = messages.sparkSession
     placed = assign_cells(grid_cells(messages), boxes, tile)
-    positions = placed.groupBy("grid", *REGION_FIELDS).agg(F.collect_list("pos").alias("positions"))
+    # Sorted, so that values are always added in the same order.
+    positions = placed.groupBy("grid", *REGION_FIELDS).agg(F.sort_array(F.collect_list("pos")).alias("positions"))
     positions = write_and_reload(positions, f"{run_folder(spark, 'region-cells')}/positions")
     size = positions.agg(F.sum(F.size("positions"))).first()[0] or 0
     if size <= size_limit(spark, "broadcastAssignments", BROADCAST_ASSIGNMENTS):
