@@ -10,8 +10,10 @@ and only classes are compared:
 3. Every class is compared with one hub in each of its buckets. Links that survive the sketch are
    confirmed on the full sets, and linked classes become groups. This is linear in the size of a
    bucket, so a bucket with a third of all documents costs no more than many small ones.
-4. What is left are pairs in a common bucket but in different groups. They are compared by an
-   equi-join with the sketch as a residual condition, confirmed, and joined to the groups.
+4. What is left are pairs in different groups, from buckets that hold several. Two sets that are
+   similar enough share one of their rarest shingles, so only those are joined on; sketches and
+   full sets decide as before. Texts made from one template share their common shingles only and
+   never meet, however many there are.
 
 No link is lost to a cap. The bands miss a pair at the very threshold with a chance of less than
 one in ten thousand.
@@ -24,6 +26,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +40,8 @@ BANDS, BAND_ROWS = 24, 5
 SAMPLE_BINS, SKETCH_BITS = 8192, 1024
 #: Standard errors by which a sketch may fall short of the threshold and still be confirmed.
 SLACK = 4.0
+#: Bins in which shingles are counted to tell rare from common ones. Their number bounds what the driver holds.
+COUNT_BINS = 1 << 18
 
 _SEEDS = ta.mix(np.arange(1, 2 * BANDS * BAND_ROWS + 1, dtype=np.uint64)).reshape(2, -1)
 _SIGNATURE = "n_shingles long, set_hash long, bands array<long>, room double, sketch array<long>"
@@ -75,7 +80,7 @@ def group_near_duplicates(
     shared = write_and_reload(shared, f"{folder}/buckets")
     members = write_and_reload(shared.select("set_hash").distinct(), f"{folder}/members")
     sketches = write_and_reload(
-        first.join(members, "set_hash", "left_semi").select("set_hash", "n_shingles", "room", "sketch", "bands"),
+        first.join(members, "set_hash", "left_semi").select("set_hash", "n_shingles", "room", "sketch"),
         f"{folder}/sketches",
     )
     ids = classes.join(members, "set_hash", "left_semi").select("id")
@@ -95,17 +100,11 @@ def group_near_duplicates(
     grouped = shared.select("set_hash", "bucket").join(groups, F.col("set_hash") == F.col("node"), "left")
     grouped = grouped.select("set_hash", "bucket", F.coalesce("root", "set_hash").alias("root"))
     mixed = grouped.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    open_rows = grouped.join(mixed.select("bucket"), "bucket", "left_semi").join(sketches, "set_hash")
-    open_rows = write_and_reload(open_rows, f"{folder}/open")
-    left, right = _named(open_rows, "a"), _named(open_rows, "b")
-    # A pair counts in the least of its common buckets only. This is tested last, on few pairs.
-    least = F.col("bucket_a") == F.array_min(F.array_intersect("bands_a", "bands_b"))
-    across = left.join(
-        right, (F.col("bucket_a") == F.col("bucket_b")) & (F.col("root_a") < F.col("root_b")) & _may_link(percent) & least
-    )
-    across = write_and_reload(
-        across.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), f"{folder}/across"
-    )
+    in_mixed = grouped.join(mixed.select("bucket"), "bucket", "left_semi").select("set_hash", "root").distinct()
+    in_mixed = write_and_reload(in_mixed, f"{folder}/open")
+    pairs = pairs_by_rare_shingles(texts.join(in_mixed, "set_hash"), f"{folder}/rare", width=shingle_words, percent=percent)
+    across = pairs.join(_named(sketches, "a"), "a").join(_named(sketches, "b"), "b").where(_may_link(percent))
+    across = write_and_reload(across.select("a", "b"), f"{folder}/across")
     more = write_and_reload(confirm(across.join(to_hubs, ["a", "b"], "left_anti")), f"{folder}/more-links")
     if not more.isEmpty():
         groups = connected_components(links.union(more), f"{folder}/groups")
@@ -126,6 +125,35 @@ def group_near_duplicates(
     )
 
 
+def pairs_by_rare_shingles(texts: DataFrame, folder: str, *, width: int, percent: int) -> DataFrame:
+    """Distinct pairs a > b of set_hash values with different roots, among them all that are similar enough.
+
+    texts has set_hash, text and root. All shingles are put in one order, rare ones first. Two sets
+    with the needed overlap then share a shingle among the first few of each: the larger set looks
+    up its first 100 - percent in a hundred, and fewer of the smaller set's are kept to be found.
+    The order only decides how many pairs are tried, so counting in bins is enough.
+    """
+    counted = texts.mapInArrow(partial(_binned, width=width), "bin int, count long").groupBy("bin").agg(F.sum("count").alias("count"))
+    counted = counted.toArrow()
+    counts = np.zeros(COUNT_BINS, np.int64)
+    counts[counted.column("bin").to_numpy()] = counted.column("count").to_numpy()
+    shared = texts.sparkSession.sparkContext.broadcast(counts)
+    schema = "shingle long, set_hash long, root long, size long, kept boolean"
+    rare = write_and_reload(texts.mapInArrow(partial(_rarest, counts=shared, width=width, percent=percent), schema), folder)
+    useful = rare.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.max("kept").alias("found"))
+    rare = rare.join(useful.where("low <> high and found").select("shingle"), "shingle", "left_semi")
+    larger, smaller = rare.alias("larger"), rare.where("kept").alias("smaller")
+    pairs = larger.join(
+        smaller,
+        F.expr(
+            "larger.shingle = smaller.shingle and larger.root <> smaller.root"
+            f" and larger.size >= smaller.size and 100 * smaller.size >= {percent} * larger.size"
+        ),
+    )
+    a, b = F.col("larger.set_hash"), F.col("smaller.set_hash")
+    return pairs.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct()
+
+
 def _named(rows: DataFrame, name: str) -> DataFrame:
     """set_hash becomes name, and every other column gets _name at its end."""
     return rows.select(*[F.col(c).alias(name if c == "set_hash" else f"{c}_{name}") for c in rows.columns])
@@ -232,6 +260,44 @@ def _with_set_hash(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa
             yield pa.RecordBatch.from_arrays([pa.array(hashes), run.column("text")], ["set_hash", "text"])
 
 
+def _bins(shingles: np.ndarray) -> np.ndarray:
+    return (shingles % np.uint64(COUNT_BINS)).astype(np.int64)
+
+
+def _binned(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(COUNT_BINS, np.int64)
+    for batch in batches:
+        for run in ta.runs(batch, "text"):
+            counts += np.bincount(_bins(shingle_sets(run.column("text"), width)[1]), minlength=COUNT_BINS)
+    filled = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(filled.astype(np.int32)), pa.array(counts[filled])], ["bin", "count"])
+
+
+def _rarest(batches: Iterator[pa.RecordBatch], counts: Broadcast, width: int, percent: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for run in ta.runs(batch, "text"):
+            owners, shingles = shingle_sets(run.column("text"), width)
+            order = np.lexsort((shingles, counts.value[_bins(shingles)], owners))
+            owners, shingles = owners[order], shingles[order]
+            sizes = np.bincount(owners, minlength=run.num_rows)
+            place = np.arange(len(owners)) - (np.cumsum(sizes) - sizes)[owners]
+            # Shingles that the two sets must share at least: for any partner, and for one that isn't smaller.
+            overlap, with_larger = -(-percent * sizes // 100), -(-2 * percent * sizes // (100 + percent))
+            first = place <= (sizes - overlap)[owners]
+            owners, place = owners[first], place[first]
+            rows = pa.array(owners)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(shingles[first].view(np.int64)),
+                    run.column("set_hash").take(rows),
+                    run.column("root").take(rows),
+                    pa.array(sizes[owners]),
+                    pa.array(place <= (sizes - with_larger)[owners]),
+                ],
+                ["shingle", "set_hash", "root", "size", "kept"],
+            )
+
+
 def _similar(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for run in ta.runs(batch, "text_a"):
