@@ -167,7 +167,7 @@ def compare_with_next(documents: DataFrame, *, id_column: str = "doc_id", text_c
 
     rows = documents.select(F.col(id_column).cast("long").alias("id"), key.alias("key"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     dealt = rows.mapInArrow(partial(_dealt, cuts=cuts, also_to=also_to), "part int, borrowed boolean, id long, key long, text string")
-    ordered = dealt.repartition(n_ranges, "part").sortWithinPartitions("part", "borrowed", F.desc("key"), "text")
+    ordered = dealt.repartitionById(n_ranges, "part").sortWithinPartitions("part", "borrowed", F.desc("key"), "text")
     schema = "id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
     return ordered.select("borrowed", "id", "text").mapInArrow(partial(_compared, ranks=ranks), schema).withColumnRenamed("id", id_column)
 

@@ -27,6 +27,18 @@ HERE, BEFORE = 1, 2  # a piece begins at this symbol, at the symbol before it
 #: White space of the pattern's \\s beyond ASCII.
 _WIDE_SPACES = [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 
+#: Letters and numbers of Unicode 16, which tokenizer libraries know, that Python's own tables may lack (first, last).
+_NEW_LETTERS = [
+    (0x1C89, 0x1C8A), (0xA7CB, 0xA7CD), (0xA7DA, 0xA7DC), (0x105C0, 0x105F3), (0x10D4A, 0x10D65), (0x10D6F, 0x10D85),
+    (0x10EC2, 0x10EC4), (0x11380, 0x11389), (0x1138B, 0x1138B), (0x1138E, 0x1138E), (0x11390, 0x113B5), (0x113B7, 0x113B7),
+    (0x113D1, 0x113D1), (0x113D3, 0x113D3), (0x11BC0, 0x11BE0), (0x13460, 0x143FA), (0x16100, 0x1611D), (0x16D40, 0x16D6C),
+    (0x18CFF, 0x18CFF), (0x1E5D0, 0x1E5ED), (0x1E5F0, 0x1E5F0),
+]
+_NEW_NUMBERS = [
+    (0x10D40, 0x10D49), (0x116D0, 0x116E3), (0x11BF0, 0x11BF9), (0x16130, 0x16139), (0x16D70, 0x16D79), (0x1CCF0, 0x1CCF9),
+    (0x1E5F1, 0x1E5FA),
+]
+
 
 @cache
 def code_point_classes() -> np.ndarray:
@@ -36,6 +48,9 @@ def code_point_classes() -> np.ndarray:
     classes = np.full(len(kinds), OTHER, np.uint8)
     classes[kinds == ord("L")] = LETTER
     classes[kinds == ord("N")] = NUMBER
+    for spans, kind in ((_NEW_LETTERS, LETTER), (_NEW_NUMBERS, NUMBER)):
+        for first, last in spans:
+            classes[first : last + 1] = kind
     classes[[*range(0x09, 0x0E), *_WIDE_SPACES]] = WHITE
     for characters, kind in (("stmd", CONTRACTED), ("rv", R_OR_V), ("l", L), ("e", E), (" ", SPACE), ("'", APOSTROPHE)):
         classes[[ord(c) for c in characters]] = kind

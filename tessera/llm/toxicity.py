@@ -33,6 +33,8 @@ LENGTH, SKIPPED, PRICE = 4, 2, 0.6
 SLOTS = 1 << 20
 #: Labelled documents that training takes at most, chosen by a hash of their ids.
 TRAINING_DOCUMENTS = 3000
+#: Longer texts are scored but never trained on, so that the driver holds a bounded number of characters.
+TRAINING_CHARACTERS = 30_000
 #: Landmark words: those most tied to toxic texts, and frequent ones to tell them from.
 TIED_LANDMARKS, COMMON_LANDMARKS = 120, 24
 #: Characters of text that training works on at once.
@@ -250,11 +252,13 @@ def held_out(id_column: str = "doc_id") -> Column:
 def train_on(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Train on at most TRAINING_DOCUMENTS labelled documents that are not held out.
 
-    documents has doc_id and text, labels doc_id and toxic. Rows without text or label are left out.
+    documents has doc_id and text, labels doc_id and toxic. Rows without text or label are left out,
+    and so are texts of more than TRAINING_CHARACTERS characters. Repeated rows count once.
     """
     known = labels.where(~held_out() & F.col("toxic").isNotNull()).select("doc_id", "toxic").distinct()
     known = known.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(TRAINING_DOCUMENTS)
-    rows = documents.select("doc_id", "text").where("text is not null").join(F.broadcast(known), "doc_id").limit(2 * TRAINING_DOCUMENTS)
+    short = documents.select("doc_id", "text").where(F.length("text") <= TRAINING_CHARACTERS)
+    rows = short.join(F.broadcast(known), "doc_id").distinct().limit(2 * TRAINING_DOCUMENTS)
     rows = sorted(rows.select("doc_id", "text", "toxic").collect())
     return train([r.text for r in rows], np.array([r.toxic for r in rows], float))
 
