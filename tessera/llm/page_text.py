@@ -3,7 +3,7 @@
 Pages are parsed into lines, sorted by host and path, and aligned with the pages before and after them.
 Lines that most of these have in the same order are the site's template and are deleted; what only a few
 share is text that was copied, and stays. Markup helps where there is some: elements that are never main
-text go at once, and if a page marks its article, just that is kept, whole.
+text go at once, and if a page marks its article, just that is kept, without what every neighbour repeats in it.
 """
 
 from __future__ import annotations
@@ -180,18 +180,21 @@ def _numbered(lines: list[str]) -> Iterator[tuple[str, int]]:
 def main_text(lines: list[Line], neighbours: list[list[Line]]) -> str:
     """A page's own text, with the lines of different pages of its site to tell the template by.
 
-    A marked article is kept whole, unless the page has more text of its own outside: then the mark is on
-    something else, such as a link to another article.
+    In a marked article, a line is the template's only if NEIGHBOURS pages or more share it and none lacks it, and
+    if such lines are the lesser part; else the pages are copies of one article. If the page has more text of
+    its own outside, the mark is on something else, such as a link to another article, and is ignored.
     """
-    marked = [line.text for line in lines if line.in_article]
-    size = sum(map(len, marked))
-    if marked and (not neighbours or sum(len(line.text) for line in lines if not line.in_article) <= size):
-        return " ".join(marked)  # whatever the neighbours share
     texts = [line.text for line in lines]
     votes = Counter(i for other in neighbours for i in shared_lines(texts, [line.text for line in other]))
     own = [i for i in range(len(lines)) if 2 * votes[i] <= len(neighbours)]
-    if marked and sum(len(texts[i]) for i in own if not lines[i].in_article) <= size:
-        return " ".join(marked)
+    marked = [i for i, line in enumerate(lines) if line.in_article]
+    kept = [i for i in marked if len(neighbours) < NEIGHBOURS or votes[i] < len(neighbours)]
+
+    def size(chosen: list[int]) -> int:
+        return sum(len(texts[i]) for i in chosen)
+
+    if marked and (not neighbours or size([i for i in own if not lines[i].in_article]) <= size(kept)):
+        own = kept if 2 * size(kept) > size(marked) else marked
     return " ".join(texts[i] for i in own)
 
 

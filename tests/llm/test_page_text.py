@@ -32,6 +32,17 @@ def test_an_article_mark_on_a_card_is_not_believed(spark):
     assert [r.text for r in sorted(found)] == [f"The body of page number {i}. It goes on for {i} lines. Next: {i}" for i in range(6)]
 
 
+def test_template_lines_in_marked_articles_go_but_copies_stay(spark):
+    page = "<article><p>Get our weekly letter</p><p>Page number {0} tells its own story.</p><p>It goes on for {0} lines.</p></article>"
+    copy = "<article><p>A story that many pages tell in the same words.</p><p>Seen {0} times</p></article>"
+    rows = [(i, f"http://{host}.org/{i}", html.format(i)) for host, html in (("a", page), ("b", copy)) for i in range(6)]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)).collect()
+    texts = {r.url: r.text for r in found}
+    for i in range(6):
+        assert texts[f"http://a.org/{i}"] == f"Page number {i} tells its own story. It goes on for {i} lines."
+        assert texts[f"http://b.org/{i}"] == f"A story that many pages tell in the same words. Seen {i} times"
+
+
 @pytest.mark.parametrize("part", ["<svg", '<a "', "<!", "<!--", "</p", "<p><b>", "<li><div>", '<td class="ad">', "<script>", "&#"])
 def test_broken_pages_take_little_time(part):
     begin = time.process_time()
