@@ -115,3 +115,30 @@ def test_phrase_vectors_same_for_every_lexicon_plan(spark, sf_small):
                 assert other[k][1] is None
             else:
                 np.testing.assert_allclose(other[k][1], v, atol=1e-12)
+
+
+def _shuffled_columns(df, capsys):
+    """The columns that each exchange of the plan sends."""
+    df.explain("formatted")
+    return [part.split("\n")[1] for part in capsys.readouterr().out.split("\n\n") if ") Exchange" in part.split("\n")[0]]
+
+
+def test_no_vector_is_shuffled_to_embed_phrases(spark, capsys):
+    """Phrases are made up; one has more tokens than a task looks at once."""
+    from tessera.operators.embedding import ROWS_AT_ONCE, SIFModel
+
+    vectors = spark.createDataFrame([("red", [1.0, 0.0]), ("shoe", [0.0, 2.0])], "word string, vector array<float>")
+    counts = spark.createDataFrame([("red", 1), ("shoe", 1)], "word string, count long")
+    model = SIFModel(counts, 2, 1.0, np.zeros((0, 2)), vectors, 2)
+    long = " ".join(["red", "shoe"] * ROWS_AT_ONCE)
+    phrases = spark.createDataFrame([("red shoe",), (long,), ("unknown",), (" ",)], "keyword string")
+    found = model.phrase_vectors(phrases, "keyword", "keyword")
+    sent = _shuffled_columns(found, capsys)
+    assert sent and all("_tokens" in columns for columns in sent if "keyword" in columns)
+    rows = {r["keyword"]: (r["n_tokens"], r["vector"]) for r in found.collect()}
+    weight = 1 / 1.5
+    assert rows.pop(" ") == (0, None)
+    assert rows.pop("unknown") == (1, [0.0, 0.0])
+    for phrase, (n, vector) in rows.items():
+        assert n == len(phrase.split())
+        np.testing.assert_allclose(vector, [weight / 2, weight])
