@@ -142,3 +142,35 @@ def test_no_vector_is_shuffled_to_embed_phrases(spark, capsys):
     for phrase, (n, vector) in rows.items():
         assert n == len(phrase.split())
         np.testing.assert_allclose(vector, [weight / 2, weight])
+
+
+def test_targets_in_small_blocks_give_the_same_matches(spark):
+    """Made-up vectors, some of them equal so that distances tie across blocks."""
+    from tessera.operators import matching
+
+    x = np.random.default_rng(5).normal(size=(40, 4))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    x[20:25] = x[5:10]
+    queries = spark.createDataFrame([(f"q{i:02d}", v.tolist()) for i, v in enumerate(x)], "keyword string, unit array<double>").repartition(3)
+    targets = spark.createDataFrame([(f"t{i:02d}", v.tolist()) for i, v in enumerate(x[:30])], "category_id string, unit array<double>")
+
+    def found():
+        nearest = matching.nearest_targets(queries, "keyword", "unit", targets, ["category_id"], "unit", "category_id", 3)
+        closest = matching.top_queries_per_target(queries, "keyword", "unit", targets, "category_id", "unit", 4)
+        pairs = matching.all_pair_distances(queries, "keyword", "unit", targets, "category_id", "unit")
+        return (
+            {r["keyword"]: [m["category_id"] for m in r["matches"]] for r in nearest.collect()},
+            {(r["category_id"], r["rank"]): r["keyword"] for r in closest.collect()},
+            {(r["keyword"], r["category_id"]): round(r["distance"], 10) for r in pairs.collect()},
+        )
+
+    whole = found()
+    dist = np.round(1 - x[:30] @ x.T, matching.DISTANCE_DECIMALS)
+    assert whole[1] == {(f"t{i:02d}", n + 1): f"q{j:02d}" for i in range(30) for n, j in enumerate(np.argsort(dist[i], kind="stable")[:4])}
+    spark.conf.set("spark.tessera.targetBlockBytes", 8 * 8 * 7)
+    try:
+        collected = matching._collect_targets(targets, ["category_id"], "unit", "category_id", None)
+        assert len(matching._target_blocks(spark, *collected)) > 3
+        assert found() == whole
+    finally:
+        spark.conf.unset("spark.tessera.targetBlockBytes")
