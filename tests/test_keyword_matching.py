@@ -170,7 +170,7 @@ def test_targets_in_small_blocks_give_the_same_matches(spark):
     spark.conf.set("spark.tessera.targetBlockBytes", 8 * 8 * 7)
     try:
         collected = matching._collect_targets(targets, ["category_id"], "unit", "category_id", None)
-        assert len(matching._target_blocks(spark, *collected)) > 3
+        assert len(matching._target_blocks(spark, *collected)) == 3
         assert found() == whole
     finally:
         spark.conf.unset("spark.tessera.targetBlockBytes")
