@@ -7,13 +7,15 @@ and only classes are compared:
 2. Each class also keeps an odd sketch: one-permutation MinHash samples folded into a parity
    bitmap. The XOR of two bitmaps counts the samples that differ, which tells similarities near
    the threshold apart far better than shared bands do.
-3. Every class is compared with one hub in each of its buckets. Links that survive the sketch are
-   confirmed on the full sets, and linked classes become groups. This is linear in the size of a
-   bucket, so a bucket with a third of all documents costs no more than many small ones.
+3. Every class is compared with one hub in each of its buckets: the class that meets most others
+   over all its buckets. So near copies of one text share few hubs, and these are close to most of
+   them. Links that survive the sketch are confirmed on the full sets, and linked classes become
+   groups. This is linear in the size of a bucket, so a bucket with a third of all documents costs
+   no more than many small ones.
 4. What is left are pairs in different groups, from buckets that hold several. Two sets that are
-   similar enough share one of their rarest shingles, so only those are joined on; sketches and
-   full sets decide as before. Texts made from one template share their common shingles only and
-   never meet, however many there are.
+   similar enough share one of their rarest shingles, so only those are joined on, and only where
+   enough shingles follow to reach the overlap; sketches and full sets decide as before. Texts made
+   from one template share their common shingles only and never meet, however many there are.
 
 No link is lost to a cap. The bands miss a pair at the very threshold with a chance of less than
 one in ten thousand.
@@ -41,7 +43,7 @@ SAMPLE_BINS, SKETCH_BITS = 8192, 1024
 #: Standard errors by which a sketch may fall short of the threshold and still be confirmed.
 SLACK = 4.0
 #: Bins in which shingles are counted to tell rare from common ones. Their number bounds what the driver holds.
-COUNT_BINS = 1 << 18
+COUNT_BINS = 1 << 20
 
 _SEEDS = ta.mix(np.arange(1, 2 * BANDS * BAND_ROWS + 1, dtype=np.uint64)).reshape(2, -1)
 _SIGNATURE = "n_shingles long, set_hash long, bands array<long>, room double, sketch array<long>"
@@ -72,12 +74,11 @@ def group_near_duplicates(
     classes = write_and_reload(classes, f"{folder}/classes")
     first = signed.join(classes, ["set_hash", "id"], "left_semi").dropDuplicates(["set_hash"])
     buckets = first.select("set_hash", F.explode("bands").alias("bucket"))
-    hubs = buckets.groupBy("bucket").agg(
-        F.count("*").alias("size"),
-        F.min_by("set_hash", F.xxhash64("set_hash", "bucket")).alias("hub"),
-    )
-    shared = buckets.join(hubs.where("size > 1").select("bucket", "hub"), "bucket")
-    shared = write_and_reload(shared, f"{folder}/buckets")
+    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    shared = write_and_reload(buckets.join(sizes, "bucket"), f"{folder}/shared")
+    central = shared.groupBy("set_hash").agg(F.sum("size").alias("met"))
+    hubs = shared.join(central, "set_hash").groupBy("bucket").agg(F.max_by("set_hash", F.struct("met", "set_hash")).alias("hub"))
+    shared = write_and_reload(shared.join(hubs, "bucket").select("set_hash", "bucket", "hub"), f"{folder}/buckets")
     members = write_and_reload(shared.select("set_hash").distinct(), f"{folder}/members")
     sketches = write_and_reload(
         first.join(members, "set_hash", "left_semi").select("set_hash", "n_shingles", "room", "sketch"),
@@ -138,16 +139,29 @@ def pairs_by_rare_shingles(texts: DataFrame, folder: str, *, width: int, percent
     counts = np.zeros(COUNT_BINS, np.int64)
     counts[counted.column("bin").to_numpy()] = counted.column("count").to_numpy()
     shared = texts.sparkSession.sparkContext.broadcast(counts)
-    schema = "shingle long, set_hash long, root long, size long, kept boolean"
+    schema = "shingle long, set_hash long, root long, size long, left long, kept boolean"
     rare = write_and_reload(texts.mapInArrow(partial(_rarest, counts=shared, width=width, percent=percent), schema), folder)
-    useful = rare.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.max("kept").alias("found"))
-    rare = rare.join(useful.where("low <> high and found").select("shingle"), "shingle", "left_semi")
+    # What follows the first common shingle, itself included, is all that two sets can share.
+    least = rare.groupBy("shingle").agg(F.min("size").alias("least_size"))
+    rare = rare.join(least, "shingle").where(f"{100 + percent} * left >= {percent} * (size + least_size)")
+    useful = rare.groupBy("shingle").agg(
+        F.min("root").alias("low"),
+        F.max("root").alias("high"),
+        F.max("kept").alias("found"),
+        F.max("left").alias("most_left"),
+        F.count("*").alias("n"),
+        F.bit_xor(F.xxhash64("set_hash")).alias("members"),
+    )
+    # Of shingles with the same sets, the first in order finds all that the others do.
+    useful = useful.where("low <> high and found").groupBy("low", "high", "n", "members").agg(F.max_by("shingle", "most_left").alias("shingle"))
+    rare = rare.join(useful, "shingle", "left_semi")
     larger, smaller = rare.alias("larger"), rare.where("kept").alias("smaller")
     pairs = larger.join(
         smaller,
         F.expr(
             "larger.shingle = smaller.shingle and larger.root <> smaller.root"
             f" and larger.size >= smaller.size and 100 * smaller.size >= {percent} * larger.size"
+            f" and {100 + percent} * least(larger.left, smaller.left) >= {percent} * (larger.size + smaller.size)"
         ),
     )
     a, b = F.col("larger.set_hash"), F.col("smaller.set_hash")
@@ -292,9 +306,10 @@ def _rarest(batches: Iterator[pa.RecordBatch], counts: Broadcast, width: int, pe
                     run.column("set_hash").take(rows),
                     run.column("root").take(rows),
                     pa.array(sizes[owners]),
+                    pa.array(sizes[owners] - place),
                     pa.array(place <= (sizes - with_larger)[owners]),
                 ],
-                ["shingle", "set_hash", "root", "size", "kept"],
+                ["shingle", "set_hash", "root", "size", "left", "kept"],
             )
 
 

@@ -68,6 +68,25 @@ def test_texts_of_one_template_are_not_compared_with_each_other(spark, scratch):
     assert {r.set_hash: r.component_id for r in groups.collect()} == {i: i % 400 for i in range(410)}
 
 
+def test_many_edited_copies_of_one_text_are_not_compared_pair_by_pair(spark, scratch):
+    rng = random.Random(4)
+    base = [f"w{i}" for i in range(150)]
+    texts = [" ".join(base)]
+    for i in range(300):
+        # Made-up edits: two words leave a copy near the base text, seven far from every other.
+        words = base.copy()
+        for place in rng.sample(range(5, 145), 7 if i % 2 else 2):
+            words[place] = f"own{rng.randrange(10**9)}"
+        texts.append(" ".join(words))
+    roots = [i if i and i % 2 == 0 else 0 for i in range(len(texts))]
+    rows = spark.createDataFrame([(i, text, roots[i]) for i, text in enumerate(texts)], "set_hash long, text string, root long")
+    assert near_duplicates.pairs_by_rare_shingles(rows, f"{scratch}/pairs", width=3, percent=85).count() < len(texts)
+    groups = near_duplicates.group_near_duplicates(rows, f"{scratch}/groups", id_column="set_hash", shingle_words=3, percent=85)
+    assert {r.set_hash: r.component_id for r in groups.collect()} == dict(enumerate(roots))
+    compared = spark.read.parquet(f"{scratch}/groups/buckets").select("set_hash", "hub").distinct()
+    assert compared.count() < 5 * len(texts)
+
+
 def test_shared_passages_are_cut_after_their_first_occurrence(spark, scratch):
     rng = random.Random(4)
     sentence = lambda: " ".join(f"word{rng.randrange(9999)}" for _ in range(12)) + "."
